@@ -92,7 +92,7 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     line breaks, and an empty field lands as NULL. No row is rejected: the schema is all
     text, so nothing can fail to parse.
     """
-    return (spark.read.schema(feed_schema(feed))
+    df = (spark.read.schema(feed_schema(feed))
             .option("header", True)
             .option("enforceSchema", False)
             .option("multiLine", True)
@@ -103,3 +103,21 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
+    # A quoted empty field reads as the empty string; it lands as NULL like an unquoted one.
+    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in FEED_COLUMNS[feed]])
+
+
+def write_feed_csv(df: DataFrame, path: str) -> None:
+    """Write a feed as headed CSV with double-quote quoting and doubled inner quotes.
+
+    Values are written byte for byte: surrounding spaces are kept and line breaks stay
+    inside quoted fields.
+    """
+    (df.write.mode("errorifexists")
+       .option("header", True)
+       .option("quote", '"')
+       .option("escape", '"')
+       .option("encoding", "UTF-8")
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
