@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retentionkit.session import ship_package
+
 
 @dataclass
 class LeafPaths:
@@ -44,6 +46,16 @@ class LeafPaths:
     def expected(self) -> float:
         return float(np.dot(self.value, self.cover))
 
+    def scatter(self, n_features: int) -> np.ndarray:
+        """One-hot [leaves * slots, features] matrix that sums slot values per feature."""
+        cached = getattr(self, "_scatter", None)
+        if cached is None or cached.shape[1] != n_features:
+            flat = self.feature.reshape(-1)
+            cached = np.zeros((flat.size, n_features))
+            cached[np.arange(flat.size), flat] = self.valid.reshape(-1)
+            self._scatter = cached
+        return cached
+
 
 def _leaf_paths(nodes: dict[int, dict]) -> LeafPaths:
     """Walk one tree from its root (node id 0) to every leaf."""
@@ -98,24 +110,38 @@ def _leaf_paths(nodes: dict[int, dict]) -> LeafPaths:
     return LeafPaths(feature, lo, hi, zero, valid, value, cov)
 
 
-def forest_paths(node_rows: Sequence[dict]) -> list[LeafPaths]:
-    """Leaf paths of every tree from the rows of a saved forest's node table."""
-    by_tree: dict[int, dict[int, dict]] = {}
-    for r in node_rows:
-        by_tree.setdefault(int(r["treeID"]), {})[int(r["nodeData"]["id"])] = r["nodeData"]
-    return [_leaf_paths(by_tree[t]) for t in sorted(by_tree)]
+def forest_paths(nodes: pd.DataFrame) -> list[LeafPaths]:
+    """Leaf paths of every tree from a forest's flattened node table."""
+    out = []
+    for _, tree in nodes.groupby("treeID", sort=True):
+        by_id = {}
+        for r in tree.itertuples(index=False):
+            by_id[int(r.id)] = {
+                "impurityStats": list(r.impurityStats), "leftChild": int(r.leftChild),
+                "rightChild": int(r.rightChild),
+                "split": {"featureIndex": int(r.featureIndex), "numCategories": int(r.numCategories),
+                          "leftCategoriesOrThreshold": list(r.leftCategoriesOrThreshold)}}
+        out.append(_leaf_paths(by_id))
+    return out
 
 
 def read_forest_nodes(spark: SparkSession, model_path: str, num_trees: int,
-                      max_depth: int) -> list[dict]:
-    """The node table of a saved forest, after checking it fits its proven bound."""
+                      max_depth: int) -> pd.DataFrame:
+    """The flattened node table of a saved forest, after checking its proven bound.
+
+    A forest of ``num_trees`` trees of depth at most ``max_depth`` has at most
+    ``num_trees * (2^(max_depth+1) - 1)`` nodes, whatever the size of the data.
+    """
     table = spark.read.parquet(f"{model_path}/data")
     bound = num_trees * (2 ** (max_depth + 1) - 1)
     count = table.count()
     if count > bound:
         raise ValueError(f"forest has {count} nodes, above its bound of {bound}")
-    rows = table.select("treeID", "nodeData").collect()
-    return [{"treeID": r["treeID"], "nodeData": r["nodeData"].asDict(recursive=True)} for r in rows]
+    flat = table.select(
+        "treeID", "nodeData.id", "nodeData.impurityStats", "nodeData.leftChild",
+        "nodeData.rightChild", "nodeData.split.featureIndex",
+        "nodeData.split.leftCategoriesOrThreshold", "nodeData.split.numCategories")
+    return flat.toPandas()
 
 
 def _gauss_nodes(slots: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,24 +151,50 @@ def _gauss_nodes(slots: int) -> tuple[np.ndarray, np.ndarray]:
     return (x + 1) / 2, w / 2
 
 
+def _leaf_tables(paths: LeafPaths) -> tuple[np.ndarray, ...]:
+    """Per-tree constants of the quadrature, computed once per tree and task.
+
+    With ``o`` 0 or 1 the factor ``(1 - s) z + s o`` is ``a = (1 - s) z`` or
+    ``b = (1 - s) z + s``, so the log of the product over a path is a constant plus
+    ``sum_j o_j (log b_j - log a_j)``, a batched matrix product. Dividing the product by
+    slot i's own factor and multiplying by ``v (o_i - z_i)`` gives ``-v z_i / a_i`` when
+    ``o_i`` is 0 and ``v (1 - z_i) / b_i`` when it is 1; both are folded in here.
+    """
+    cached = getattr(paths, "_tables", None)
+    if cached is None:
+        s, w = _gauss_nodes(paths.feature.shape[1])
+        valid = paths.valid[..., None]
+        z = np.where(paths.valid, paths.zero, 1.0)[..., None]                 # [L, M, 1]
+        a = np.where(valid, (1.0 - s) * z, 1.0)                             # [L, M, G]
+        b = np.where(valid, (1.0 - s) * z + s, 1.0)
+        log_a, log_b = np.log(a), np.log(b)
+        v = paths.value[:, None, None]
+        off = np.where(valid, -v * z / a, 0.0)
+        on = np.where(valid, v * (1.0 - z) / b, 0.0)
+        cached = (
+            (log_a.sum(axis=1) + np.log(w))[..., None],                       # [L, G, 1]
+            np.ascontiguousarray(np.transpose(log_b - log_a, (0, 2, 1))),     # [L, G, M]
+            off, on,                                                          # [L, M, G]
+            paths.lo[..., None], paths.hi[..., None], valid,
+        )
+        paths._tables = cached
+    return cached
+
+
 def tree_shap(paths: LeafPaths, X: np.ndarray) -> np.ndarray:
-    """SHAP values [rows, features] of one tree for the rows of ``X``."""
-    s, w = _gauss_nodes(paths.feature.shape[1])
-    xv = X[:, paths.feature]                                   # [R, L, M]
-    one = ((xv > paths.lo) & (xv <= paths.hi)).astype(np.float64)
-    one = np.where(paths.valid, one, 1.0)                      # padding contributes 1
-    z = paths.zero                                             # [L, M]
-    # factor[r, l, m, g] = (1 - s_g) z + s_g o, strictly positive for interior nodes.
-    factor = (1.0 - s) * z[None, :, :, None] + s * one[..., None]
-    total = np.prod(factor, axis=2, keepdims=True)
-    others = total / factor                                    # product over j != i
-    integral = others @ w                                      # [R, L, M]
-    phi = paths.value[None, :, None] * (one - z[None]) * integral
-    phi = np.where(paths.valid[None], phi, 0.0)
-    out = np.zeros((X.shape[0], X.shape[1]))
-    flat_f = paths.feature.reshape(-1)
-    np.add.at(out.T, flat_f, phi.reshape(X.shape[0], -1).T)
-    return out
+    """SHAP values [rows, features] of one tree for the rows of ``X``.
+
+    Arrays keep rows on the last axis, so every step is a batched matrix product over
+    the tree's leaves or an element-wise update, with no transposed copies.
+    """
+    log_base, diff_t, off, on, lo, hi, valid = _leaf_tables(paths)
+    xv = X.T[paths.feature]                                              # [L, M, R]
+    one = ((xv > lo) & (xv <= hi) & valid).astype(np.float64)
+    weighted = np.exp(log_base + diff_t @ one)                           # [L, G, R]
+    p_off = off @ weighted                                               # [L, M, R]
+    phi = p_off + one * (on @ weighted - p_off)
+    n_leaves, n_slots, n_rows = phi.shape
+    return (paths.scatter(X.shape[1]).T @ phi.reshape(n_leaves * n_slots, n_rows)).T
 
 
 def forest_shap(forest: Sequence[LeafPaths], X: np.ndarray) -> tuple[np.ndarray, float]:
@@ -165,14 +217,19 @@ def forest_predict(forest: Sequence[LeafPaths], X: np.ndarray) -> np.ndarray:
 
 
 def shap_values(data: DataFrame, forest: Sequence[LeafPaths], names: Sequence[str],
-                features_col: str = "x", batch_rows: int = 256) -> DataFrame:
+                features_col: str = "x", batch_rows: int = 256,
+                rows_per_task: int = 500) -> DataFrame:
     """Long table of (user_id, feature, feature_value, shap_value, base_value).
 
-    ``data`` holds ``user_id`` and an array column of encoded feature values; each task
-    explains its own rows in Arrow batches of at most ``batch_rows`` rows.
+    ``data`` holds ``user_id`` and an array column of encoded feature values. The cost
+    per row is fixed by the forest, so rows are spread evenly over enough tasks to keep
+    every core busy (at least the default parallelism, and one task per
+    ``rows_per_task`` rows); each task explains its rows in Arrow batches of at most
+    ``batch_rows`` rows.
     """
     names = list(names)
     spark = data.sparkSession
+    ship_package(spark)
     shared = spark.sparkContext.broadcast(list(forest))
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,7 +255,10 @@ def shap_values(data: DataFrame, forest: Sequence[LeafPaths], names: Sequence[st
 
     schema = ("user_id string, feature string, feature_value double, shap_value double, "
               "base_value double")
-    return data.select("user_id", features_col).mapInPandas(explain, schema)
+    rows = data.count()
+    tasks = max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task), 1)
+    spread = data.select("user_id", features_col).repartition(tasks)
+    return spread.mapInPandas(explain, schema)
 
 
 def shap_global_importance(shap: DataFrame, k: int = 10) -> DataFrame:

@@ -164,7 +164,7 @@ def balanced_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
 
 def fit_logistic(train: DataFrame, features_col: str = "features", label: str = LABEL,
                  weight_col: str = "weight", c: float = 1.0, max_iter: int = 1000,
-                 tol: float = 1e-12) -> LogisticRegressionModel:
+                 tol: float = 1e-8) -> LogisticRegressionModel:
     """L2-penalised logistic regression minimising sum w * logloss + ||b||^2 / (2C).
 
     MLlib minimises the weight-normalised loss plus regParam * ||b||^2 / 2, so the same
@@ -186,7 +186,8 @@ def fit_forest(train: DataFrame, features_col: str = "features", label: str = LA
     rf = RandomForestClassifier(featuresCol=features_col, labelCol="_label", weightCol=weight_col,
                                 numTrees=num_trees, maxDepth=max_depth, seed=seed,
                                 featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True,
-                                subsamplingRate=1.0, maxBins=max_bins)
+                                subsamplingRate=1.0, maxBins=max_bins, cacheNodeIds=True,
+                                checkpointInterval=10)
     return rf.fit(train.withColumn("_label", F.col(label).cast("double")))
 
 

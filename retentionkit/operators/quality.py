@@ -170,7 +170,11 @@ def _parse_checks(cfg: RetentionConfig) -> dict[str, dict[str, Column]]:
 
 def parse_failure_counts(feeds: Mapping[str, DataFrame],
                          cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per feed and column: non-blank raw values, and how many cleaning turned into NULL."""
+    """Per feed and column: non-blank raw values, and how many cleaning turned into NULL.
+
+    One aggregation pass per feed counts every checked column; the one-row result is
+    then unpivoted.
+    """
     parts = []
     for feed, checks in _parse_checks(cfg).items():
         aggs = []
@@ -178,12 +182,10 @@ def parse_failure_counts(feeds: Mapping[str, DataFrame],
             present = F.col(column).isNotNull() & (F.trim(F.col(column)) != "")
             aggs += [F.count_if(present).alias(f"{column}__present"),
                      F.count_if(present & cleaned.isNull()).alias(f"{column}__rejected")]
-        wide = feeds[feed].agg(*aggs)
-        for column in checks:
-            parts.append(wide.select(
-                F.lit(feed).alias("feed"), F.lit(column).alias("column"),
-                F.col(f"{column}__present").alias("present"),
-                F.col(f"{column}__rejected").alias("rejected")))
+        entries = F.array(*[F.struct(F.lit(feed).alias("feed"), F.lit(c).alias("column"),
+                                     F.col(f"{c}__present").alias("present"),
+                                     F.col(f"{c}__rejected").alias("rejected")) for c in checks])
+        parts.append(feeds[feed].agg(*aggs).select(F.inline(entries)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -11,7 +11,7 @@ from retentionkit.config import DEFAULT_CONFIG, RetentionConfig
 from retentionkit.operators.relational import latest_per_key
 from retentionkit.operators.staging import STG_USERS_COLUMNS, clean_users
 from retentionkit.plans.warehouse import Warehouse, build_summary
-from retentionkit.plans.reports import features_for
+from retentionkit.plans.reports import features_for, register_warehouse
 from retentionkit.sources.export import export_csv, read_exported_csv
 from retentionkit.sources.feeds import FEED_COLUMNS, RawFeeds, read_feed_csv, read_feeds_parquet
 from retentionkit.sources.store import TableStore
@@ -53,7 +53,8 @@ def export_features_csv(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """The whole nightly build, every table written; returns rows per written table."""
     store = TableStore.fresh(spark)
-    Warehouse.materialize(read_feeds_parquet(spark, folder), store, DEFAULT_CONFIG)
+    wh = Warehouse.materialize(read_feeds_parquet(spark, folder), store, DEFAULT_CONFIG)
+    register_warehouse(spark, folder, wh)
     return build_summary(store)
 
 

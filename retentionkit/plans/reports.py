@@ -49,6 +49,13 @@ def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
     return wh
 
 
+def register_warehouse(spark: SparkSession, folder: str, wh: Warehouse) -> None:
+    """Make a finished build the warehouse that later reports on ``folder`` read."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), _fingerprint(folder))
+    with _LOCK:
+        _BUILDS[key] = wh
+
+
 def features_for(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_for(spark, folder).ftr_churn
 

@@ -8,6 +8,7 @@ it instead of re-running the lineage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,56 @@ TABLE_LAYERS = {
 }
 
 
+# Tables each build reads; tables in the same wave are independent of each other.
+TABLE_DEPS = {
+    "stg_users": (),
+    "stg_subscriptions": ("stg_users",),
+    "stg_events": ("stg_users",),
+    "stg_surveys": ("stg_users",),
+    "stg_experiment_assignments": ("stg_users",),
+    "dim_users": ("stg_users",),
+    "fact_events": ("stg_events",),
+    "fact_subscriptions_clean": ("stg_subscriptions",),
+    "fact_survey_responses": ("stg_surveys",),
+    "fact_experiment_assignments": ("stg_experiment_assignments",),
+    "user_events_agg": ("fact_events",),
+    "user_subscription_agg": ("fact_subscriptions_clean",),
+    "user_survey_agg": ("fact_survey_responses",),
+    "user_experiment_agg": ("fact_experiment_assignments",),
+    "user_churn_label": ("dim_users", "user_events_agg", "user_subscription_agg"),
+    "ftr_churn": ("dim_users", "user_events_agg", "user_subscription_agg", "user_survey_agg",
+                  "user_experiment_agg", "user_churn_label"),
+}
+
+
+def _needed(upto: str | None) -> list[str]:
+    if upto is None:
+        return list(TABLE_LAYERS)
+    need: set[str] = set()
+
+    def visit(n: str) -> None:
+        if n not in need:
+            need.add(n)
+            for d in TABLE_DEPS[n]:
+                visit(d)
+
+    visit(upto)
+    return [n for n in TABLE_LAYERS if n in need]
+
+
+def build_waves(names: list[str]) -> list[list[str]]:
+    """Group tables into waves whose members depend only on earlier waves."""
+    done: set[str] = set()
+    waves = []
+    pending = list(names)
+    while pending:
+        wave = [n for n in pending if all(d in done or d not in names for d in TABLE_DEPS[n])]
+        waves.append(wave)
+        done.update(wave)
+        pending = [n for n in pending if n not in done]
+    return waves
+
+
 @dataclass(frozen=True)
 class Warehouse:
     stg_users: DataFrame
@@ -116,13 +167,20 @@ class Warehouse:
     @classmethod
     def materialize(cls, raw: RawFeeds, store: TableStore,
                     cfg: RetentionConfig = DEFAULT_CONFIG,
-                    upto: str | None = None) -> "Warehouse":
-        """Write every table in build order, each computed from the written ones."""
+                    upto: str | None = None, parallelism: int = 4) -> "Warehouse":
+        """Write every table (or those ``upto`` needs), each computed from written ones.
+
+        Tables of one wave are independent, so their jobs are submitted concurrently and
+        share the cluster instead of queueing behind each other.
+        """
         done: dict[str, DataFrame] = {}
-        for name, layer in TABLE_LAYERS.items():
-            done[name] = store.write(cls._derive(raw, cfg, done, name), layer, name)
-            if name == upto:
-                break
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for wave in build_waves(_needed(upto)):
+                plans = {n: cls._derive(raw, cfg, done, n) for n in wave}
+                futures = {n: pool.submit(store.write, df, TABLE_LAYERS[n], n)
+                           for n, df in plans.items()}
+                for n, fut in futures.items():
+                    done[n] = fut.result()
         empty = {f.name: None for f in fields(cls) if f.name != "cfg"}
         return cls(**{**empty, **done}, cfg=cfg)
 

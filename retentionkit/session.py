@@ -21,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -66,3 +67,29 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     if "://" not in folder or folder.startswith("file:"):
         os.makedirs(folder.removeprefix("file:"), exist_ok=True)
     return folder
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    The package is zipped once per application into the shared folder and added with
+    ``addPyFile``, so Arrow tasks that call back into it run on any executor.
+    """
+    import zipfile
+    from pathlib import Path
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    target = f"{run_folder(spark, 'pyfiles')}/{package.name}.zip"
+    local = target.removeprefix("file:")
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package.rglob("*")):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, Path(package.name) / path.relative_to(package))
+    spark.sparkContext.addPyFile(local)
+    _SHIPPED.add(app)

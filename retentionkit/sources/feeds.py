@@ -76,8 +76,8 @@ def conform(df: DataFrame, feed: str) -> DataFrame:
 
 
 def read_feed_parquet(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """One raw feed stored as ``<folder>/<feed>.parquet``."""
-    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{feed}.parquet"), feed)
+    """One raw feed stored as ``<folder>/<feed>.parquet``, read with its fixed schema."""
+    return spark.read.schema(feed_schema(feed)).parquet(f"{folder.rstrip('/')}/{feed}.parquet")
 
 
 def read_feeds_parquet(spark: SparkSession, folder: str) -> RawFeeds:

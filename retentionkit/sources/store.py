@@ -32,7 +32,8 @@ class TableStore:
         path = self.path(layer, name)
         df.write.mode("overwrite").parquet(path)
         self._written.add(f"{layer}.{name}")
-        return self.spark.read.parquet(path)
+        # The schema is known, so the scan need not read it back from the file footers.
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))

@@ -62,8 +62,12 @@ def _brute_force(tree_nodes, x, m):
 def test_matches_brute_force(small_forest):
     model, nodes, X, _ = small_forest
     trees = {}
-    for r in nodes:
-        trees.setdefault(r["treeID"], {})[r["nodeData"]["id"]] = r["nodeData"]
+    for r in nodes.itertuples(index=False):
+        trees.setdefault(int(r.treeID), {})[int(r.id)] = {
+            "impurityStats": list(r.impurityStats), "leftChild": int(r.leftChild),
+            "rightChild": int(r.rightChild),
+            "split": {"featureIndex": int(r.featureIndex),
+                      "leftCategoriesOrThreshold": list(r.leftCategoriesOrThreshold)}}
     paths = forest_paths(nodes)
     for row in X[:12]:
         phi, base = forest_shap(paths, row[None, :])
