@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT_CONFIG, RetentionConfig
 from retentionkit.operators import rollups
+from retentionkit.plans.reports import features_for
 from retentionkit.plans.warehouse import Warehouse
 from retentionkit.sources.feeds import read_feeds_parquet
 from retentionkit.sources.store import TableStore
@@ -128,4 +129,5 @@ def churn_rate_by_plan_from(features: DataFrame) -> DataFrame:
 
 
 def churn_rate_by_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return churn_rate_by_plan_from(lazy_warehouse(spark, folder).ftr_churn)
+    """Churn rate per plan over the feature table of the folder's built warehouse."""
+    return churn_rate_by_plan_from(features_for(spark, folder))
