@@ -1,8 +1,5 @@
 """CSV landing and export round trips, and the user merge law, on rows built here."""
 
-import datetime as dt
-import os
-
 from pyspark.sql import functions as F
 
 from retentionkit.operators.staging import stg_users
@@ -10,10 +7,9 @@ from retentionkit.plans.landing import land_raw_feeds, merge_user_batches
 from retentionkit.plans.warehouse import Warehouse
 from retentionkit.session import run_folder
 from retentionkit.sources.export import export_csv, read_exported_csv
-from retentionkit.sources.feeds import FEED_COLUMNS, write_feed_csv
+from retentionkit.sources.feeds import FEED_COLUMNS, read_feeds_parquet, write_feed_csv
 from retentionkit.sources.store import TableStore
 from tests.conftest import data_folder
-from retentionkit.sources.feeds import read_feeds_parquet
 
 # Made-up survey rows with awkward text: quotes, commas, line breaks, padding, emoji.
 TRICKY = [
