@@ -8,7 +8,6 @@ folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,20 +63,34 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared folder, unique to this run and purpose."""
     base = shared_dir(spark)
     folder = f"{base}/retentionkit/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in folder or folder.startswith("file:"):
-        os.makedirs(folder.removeprefix("file:"), exist_ok=True)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
     return folder
 
 
 _SHIPPED: set[str] = set()
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file through Hadoop's FileSystem, so any shared store works."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
     The package is zipped once per application into the shared folder and added with
     ``addPyFile``, so Arrow tasks that call back into it run on any executor.
     """
+    import io
     import zipfile
     from pathlib import Path
 
@@ -85,11 +98,12 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package = Path(__file__).resolve().parent
-    target = f"{run_folder(spark, 'pyfiles')}/{package.name}.zip"
-    local = target.removeprefix("file:")
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for path in sorted(package.rglob("*")):
             if path.is_file() and "__pycache__" not in path.parts:
                 zf.write(path, Path(package.name) / path.relative_to(package))
-    spark.sparkContext.addPyFile(local)
+    target = f"{run_folder(spark, 'pyfiles')}/{package.name}.zip"
+    write_bytes(spark, target, buffer.getvalue())
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
