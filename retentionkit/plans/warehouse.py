@@ -167,7 +167,7 @@ class Warehouse:
     @classmethod
     def materialize(cls, raw: RawFeeds, store: TableStore,
                     cfg: RetentionConfig = DEFAULT_CONFIG,
-                    upto: str | None = None, parallelism: int = 4) -> "Warehouse":
+                    upto: str | None = None, parallelism: int = 8) -> "Warehouse":
         """Write every table (or those ``upto`` needs), each computed from written ones.
 
         Tables of one wave are independent, so their jobs are submitted concurrently and
