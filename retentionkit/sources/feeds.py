@@ -86,25 +86,28 @@ def read_feeds_parquet(spark: SparkSession, folder: str) -> RawFeeds:
 
 
 def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """A headed CSV feed with its fixed all-text schema.
+    """A headed CSV feed as its fixed all-text schema, columns matched by header name.
 
-    Columns are matched by header name, quoted fields may hold commas, doubled quotes and
-    line breaks, and an empty field lands as NULL. No row is rejected: the schema is all
-    text, so nothing can fail to parse.
+    Without schema inference every CSV column is text, so nothing can fail to parse and
+    no row is rejected. Quoted fields may hold commas, doubled quotes and line breaks;
+    an empty field, quoted or not, lands as NULL, and a column missing from the file
+    lands as NULL throughout.
     """
-    df = (spark.read.schema(feed_schema(feed))
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("multiLine", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("encoding", "UTF-8")
-            .option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
-    # A quoted empty field reads as the empty string; it lands as NULL like an unquoted one.
-    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in FEED_COLUMNS[feed]])
+    df = (spark.read
+          .option("header", True)
+          .option("inferSchema", False)
+          .option("multiLine", True)
+          .option("quote", '"')
+          .option("escape", '"')
+          .option("encoding", "UTF-8")
+          .option("mode", "PERMISSIVE")
+          .option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False)
+          .csv(path))
+    present = set(df.columns)
+    return df.select(*[
+        (F.nullif(F.col(c), F.lit("")) if c in present else F.lit(None).cast("string")).alias(c)
+        for c in FEED_COLUMNS[feed]])
 
 
 def write_feed_csv(df: DataFrame, path: str) -> None:

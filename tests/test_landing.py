@@ -51,3 +51,17 @@ def test_upsert_in_batches_equals_one_staging(spark):
     parts = raw.randomSplit([1.0, 1.0, 1.0], seed=3)
     merged = merge_user_batches(spark, parts)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, stg_users(raw).collect()))
+
+
+def test_landing_matches_columns_by_header_name(spark):
+    df = spark.createDataFrame(TRICKY, ", ".join(f"{c} string" for c in FEED_COLUMNS["survey_responses_raw"]))
+    reordered = df.select("comment_text", "response_id", "nps_score", "user_id", "response_date",
+                          "csat_score", "ease_of_use")
+    path = f"{run_folder(spark, 'test-csv')}/surveys"
+    write_feed_csv(reordered, path)
+    store = TableStore.fresh(spark, "test-landing")
+    land_raw_feeds(spark, {"survey_responses_raw": path}, store)
+    landed = store.read("raw", "survey_responses_raw")
+    assert landed.columns == list(FEED_COLUMNS["survey_responses_raw"])
+    assert sorted(map(tuple, landed.collect())) == sorted(
+        tuple(None if v == "" else v for v in row) for row in TRICKY)
