@@ -30,8 +30,6 @@ NUMERIC = (
 FILL_ZERO = ("avg_nps_score", "avg_csat_0_to_10", "days_since_last_event")
 FILL_UNKNOWN = ("country", "plan_type")
 LABEL = "churned"
-# Hash prefix length (hex digits) that buckets users for the split's ranking.
-SPLIT_BUCKET_DIGITS = 4
 
 
 def model_inputs(features: DataFrame) -> DataFrame:
@@ -77,32 +75,46 @@ def split_hash(key: str, seed: int):
 
 
 def stratified_split(inputs: DataFrame, test_fraction: float = 0.25, seed: int = 42,
-                     label: str = LABEL, key: str = "user_id") -> DataFrame:
+                     label: str = LABEL, key: str = "user_id",
+                     bucket_rows: int = 10000) -> DataFrame:
     """Seeded split with exact per-class test counts, the same under any partitioning.
 
-    Users are ordered within their class by a seeded hash of the key. The ordering is
-    computed without gathering a class in one task: users are bucketed by hash prefix,
-    bucket sizes (a small table) give each bucket's offset, and users are ranked only
-    within their bucket.
+    Within its class a user's place is the order of ``(seeded hash of the key, key)``;
+    the first ``quota`` users of each class are the test users. Rather than ranking
+    every user, the job finds each class's threshold pair: counts per hash-prefix bucket
+    (a partial aggregate, with prefixes long enough for about ``bucket_rows`` users per
+    bucket) locate the bucket holding the class's last test user, only that bucket's
+    users are ranked, and every user is then compared with a one-row-per-class threshold.
+    No step shuffles the users themselves.
     """
     spark = inputs.sparkSession
-    h = inputs.select(key, label, split_hash(key, seed).alias("_h")) \
-        .withColumn("_bucket", F.substring("_h", 1, SPLIT_BUCKET_DIGITS))
+    h = inputs.select(key, F.col(label).cast("int").alias(label), split_hash(key, seed).alias("_h"))
     # Class sizes: one row per class, so bounded by the number of classes.
     sizes = {r[label]: r["n"] for r in h.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quota = _test_counts(sizes, test_fraction)
-    quota_df = spark.createDataFrame([(c, q) for c, q in quota.items()],
-                                     f"{label} int, _quota long")
-    # Offsets of each bucket within its class: at most classes x 16^digits rows.
-    buckets = h.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-    within = Window.partitionBy(label, "_bucket").orderBy("_h", key)
-    ranked = h.join(F.broadcast(offsets.select(label, "_bucket", "_offset")), [label, "_bucket"]) \
-        .withColumn("_rank", F.col("_offset") + F.row_number().over(within))
-    return ranked.join(F.broadcast(quota_df), label, "left").select(
-        key, F.col(label).cast("int").alias(label),
-        (F.col("_rank") <= F.coalesce(F.col("_quota"), F.lit(0))).alias("is_test"))
+    n = sum(sizes.values())
+    digits = 1
+    while digits < 8 and n / 16 ** digits > bucket_rows:
+        digits += 1
+    hb = h.withColumn("_bucket", F.substring("_h", 1, digits))
+    quota_df = spark.createDataFrame([(c, q) for c, q in quota.items()], f"{label} int, _quota long")
+    # Bucket sizes: at most classes x 16^digits rows, about n / bucket_rows.
+    counts = hb.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    through = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = counts.withColumn("_through", F.sum("_size").over(through)) \
+        .withColumn("_before", F.col("_through") - F.col("_size"))
+    boundary = cumulative.join(F.broadcast(quota_df), label).where(
+        (F.col("_before") < F.col("_quota")) & (F.col("_through") >= F.col("_quota"))
+    ).select(label, "_bucket", (F.col("_quota") - F.col("_before")).alias("_need"))
+    # One boundary bucket per class: its users are the only ones ranked.
+    candidates = hb.join(F.broadcast(boundary), [label, "_bucket"])
+    order = Window.partitionBy(label).orderBy("_h", key)
+    threshold = candidates.withColumn("_r", F.row_number().over(order)) \
+        .where(F.col("_r") == F.col("_need")) \
+        .select(label, F.struct(F.col("_h"), F.col(key)).alias("_limit"))
+    placed = F.struct(F.col("_h"), F.col(key))
+    return h.join(F.broadcast(threshold), label, "left").select(
+        key, label, F.coalesce(placed <= F.col("_limit"), F.lit(False)).alias("is_test"))
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ instead of refitting, and a lost executor never loses a finished stage.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
@@ -72,20 +73,33 @@ class ModelingRun:
     def test(self) -> DataFrame:
         return self.design.where(F.col("is_test"))
 
+    def _fit_logistic(self) -> str:
+        path = self.store.path("models", "logistic")
+        modeling.fit_logistic(self.train).write().save(path)
+        return path
+
+    def _fit_forest(self) -> str:
+        path = self.store.path("models", "random_forest")
+        modeling.fit_forest(self.train, num_trees=self.num_trees, max_depth=self.max_depth,
+                            seed=self.cfg.seed).write().save(path)
+        return path
+
+    @cached_property
+    def model_paths(self) -> dict[str, str]:
+        """Fit and save both models; the two independent fits share the cluster."""
+        self.train  # written before the fits start, so both read the same table
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            futures = {"logistic": pool.submit(self._fit_logistic),
+                       "random_forest": pool.submit(self._fit_forest)}
+            return {name: fut.result() for name, fut in futures.items()}
+
     @cached_property
     def logistic(self) -> LogisticRegressionModel:
-        model = modeling.fit_logistic(self.train)
-        path = self.store.path("models", "logistic")
-        model.write().save(path)
-        return LogisticRegressionModel.load(path)
+        return LogisticRegressionModel.load(self.model_paths["logistic"])
 
     @cached_property
     def forest_path(self) -> str:
-        model = modeling.fit_forest(self.train, num_trees=self.num_trees,
-                                    max_depth=self.max_depth, seed=self.cfg.seed)
-        path = self.store.path("models", "random_forest")
-        model.write().save(path)
-        return path
+        return self.model_paths["random_forest"]
 
     @cached_property
     def forest(self) -> RandomForestClassificationModel:

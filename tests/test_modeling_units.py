@@ -85,3 +85,20 @@ def test_logistic_reaches_the_penalised_optimum(spark):
     grad_b = X.T @ (w * (p - y)) + b
     grad_0 = np.sum(w * (p - y))
     assert np.max(np.abs(np.append(grad_b, grad_0))) < 1e-4
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 7, 10000])
+def test_split_equals_brute_force_order(spark, bucket_rows):
+    import hashlib
+    rows = [(f"id-{i:04d}", int(i % 5 == 0)) for i in range(613)] + [("odd id ✓", 1), ("", 0)]
+    df = spark.createDataFrame(rows, "user_id string, churned int")
+    got = {r["user_id"]: r["is_test"]
+           for r in modeling.stratified_split(df, 0.25, 42, bucket_rows=bucket_rows).collect()}
+    sizes = {c: sum(1 for _, y in rows if y == c) for c in (0, 1)}
+    quota = modeling._test_counts(sizes, 0.25)
+    want = {}
+    for c in (0, 1):
+        ordered = sorted((hashlib.md5(f"42:{u}".encode()).hexdigest(), u) for u, y in rows if y == c)
+        for i, (_, u) in enumerate(ordered):
+            want[u] = i < quota[c]
+    assert got == want
