@@ -31,13 +31,27 @@ from retentionkit.sources.feeds import feed_schema
 from retentionkit.session import run_folder
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def read_event_stream(spark: SparkSession, folder: str, file_name: str = "events_raw.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw events arriving as Parquet files named ``file_name`` under ``folder``."""
-    reader = spark.readStream.schema(feed_schema("events_raw")).option("pathGlobFilter", file_name)
+    """Raw events arriving as Parquet files named ``file_name`` under ``folder``.
+
+    When ``<folder>/<file_name>`` is itself a directory (a Parquet dataset of part
+    files), every file that arrives in it is an arriving batch.
+    """
+    reader = spark.readStream.schema(feed_schema("events_raw"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    dataset = f"{folder.rstrip('/')}/{file_name}"
+    if "*" not in file_name and _is_directory(spark, dataset):
+        return reader.parquet(dataset)
+    return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
 def staged_event_stream(raw_events: DataFrame, users: DataFrame) -> DataFrame:

@@ -61,3 +61,15 @@ def test_fact_and_dedup_streams_resume(spark):
             for r in S.changelog_state(spark, seen_out, "last_seen").collect()}
     assert seen == {"u1": "2024-12-30", "u2": "2024-12-29"}
     assert facts.where(F.col("user_id") == "ghost").first()["is_known_user"] is False
+
+
+def test_stream_reads_a_dataset_folder(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-ds-", dir=spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    dataset = os.path.join(scratch, "events_raw.parquet")
+    os.makedirs(dataset)
+    for i, rows in enumerate(FILES):
+        _write(dataset, i, rows)
+    users = stg_users(spark.createDataFrame(USERS, ", ".join(f"{c} string" for c in FEED_COLUMNS["users_raw"])))
+    out = S.StreamOutput.fresh(spark, "test-ds")
+    S.run(S.start_append(S.staged_event_stream(S.read_event_stream(spark, scratch), users), out))
+    assert spark.read.parquet(out.sink).count() == 6
