@@ -1,4 +1,7 @@
-"""Boundary cases of the cleaning rules, on small rows built here."""
+"""Boundary cases of the cleaning rules, on small rows built here.
+
+Every raw value below is made up for the test and dirty on purpose.
+"""
 
 import datetime as dt
 from decimal import Decimal

@@ -1,4 +1,7 @@
-"""End-to-end churn label on hand-built feeds around the cutoff (reference 2024-12-31)."""
+"""End-to-end churn label on hand-built feeds around the cutoff (reference date 2024-12-31).
+
+The users, events and subscriptions are made up for the test.
+"""
 
 import pytest
 

@@ -1,4 +1,7 @@
-"""Split, weights, metrics and the logistic optimum on small rows built here."""
+"""Split, weights, metrics and the logistic optimum on small rows built here.
+
+Ids, labels and scores are made up for the test.
+"""
 
 import math
 

@@ -1,4 +1,7 @@
-"""Streams resume from their checkpoint with no lost or doubled rows."""
+"""Streams resume from their checkpoint with no lost or doubled rows.
+
+The arriving events, including the junk and the re-delivery, are made up for the test.
+"""
 
 import os
 import tempfile
