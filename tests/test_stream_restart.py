@@ -76,3 +76,19 @@ def test_stream_reads_a_dataset_folder(spark):
     out = S.StreamOutput.fresh(spark, "test-ds")
     S.run(S.start_append(S.staged_event_stream(S.read_event_stream(spark, scratch), users), out))
     assert spark.read.parquet(out.sink).count() == 6
+
+
+def test_changelog_compaction_ignores_replayed_batches(spark):
+    out = S.StreamOutput.fresh(spark, "test-changelog")
+    schema = "user_id string, last_event_date date"
+    batches = [(0, [("u1", "2024-01-01"), ("u2", "2024-01-05")]),
+               (1, [("u1", "2024-02-01")]),
+               (1, [("u1", "2024-02-01")]),          # batch 1 appended again by a replay
+               (2, [("u3", None), ("u2", "2024-03-01")])]
+    for batch_id, rows in batches:
+        df = spark.createDataFrame(rows, "user_id string, d string").select(
+            "user_id", F.to_date("d").alias("last_event_date"))
+        df.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out.sink)
+    state = {r["user_id"]: r["last_event_date"] and str(r["last_event_date"])
+             for r in S.read_changelog(spark, out, ["user_id"], schema).collect()}
+    assert state == {"u1": "2024-02-01", "u2": "2024-03-01", "u3": None}
