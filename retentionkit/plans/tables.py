@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT_CONFIG, RetentionConfig
 from retentionkit.operators import rollups
-from retentionkit.plans.reports import features_for
+from retentionkit.plans.reports import features_for, warehouse_for
 from retentionkit.plans.warehouse import Warehouse
 from retentionkit.sources.feeds import read_feeds_parquet
 from retentionkit.sources.store import TableStore
@@ -26,12 +26,6 @@ def built_warehouse(spark: SparkSession, folder: str, upto: str | None = None,
                                  cfg, upto=upto)
 
 
-def lazy_warehouse(spark: SparkSession, folder: str,
-                   cfg: RetentionConfig = DEFAULT_CONFIG) -> Warehouse:
-    """The warehouse tables as one lazy plan, for read-only reports."""
-    return Warehouse.build(read_feeds_parquet(spark, folder), cfg)
-
-
 def _staged(spark: SparkSession, folder: str, name: str) -> DataFrame:
     # Staging users is written first: every other feed is checked against it.
     users_only = built_warehouse(spark, folder, upto="stg_users")
@@ -82,24 +76,24 @@ def fact_experiment_assignments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_events_agg(spark: SparkSession, folder: str) -> DataFrame:
-    return lazy_warehouse(spark, folder).user_events_agg
+    return warehouse_for(spark, folder).user_events_agg
 
 
 def user_subscription_agg(spark: SparkSession, folder: str) -> DataFrame:
-    return lazy_warehouse(spark, folder).user_subscription_agg
+    return warehouse_for(spark, folder).user_subscription_agg
 
 
 def user_survey_agg(spark: SparkSession, folder: str) -> DataFrame:
-    return lazy_warehouse(spark, folder).user_survey_agg
+    return warehouse_for(spark, folder).user_survey_agg
 
 
 def user_experiment_agg(spark: SparkSession, folder: str) -> DataFrame:
-    return lazy_warehouse(spark, folder).user_experiment_agg
+    return warehouse_for(spark, folder).user_experiment_agg
 
 
 def point_in_time_event_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Event rollup that drops events dated after the reference date first."""
-    wh = lazy_warehouse(spark, folder)
+    """Event rollup over the written fact table, dropping events dated after the reference date."""
+    wh = warehouse_for(spark, folder)
     return rollups.user_events_agg(wh.fact_events, wh.cfg, point_in_time=True)
 
 
@@ -110,7 +104,8 @@ def user_churn_label(spark: SparkSession, folder: str) -> DataFrame:
 def churn_label_as_of(spark: SparkSession, folder: str, ref_date: str = "2024-06-30") -> DataFrame:
     """The churn label recomputed for another reference date; history is not truncated."""
     cfg = DEFAULT_CONFIG.with_ref_date(ref_date)
-    wh = lazy_warehouse(spark, folder, cfg)
+    # Staging and facts do not depend on the reference date, so the written ones serve.
+    wh = warehouse_for(spark, folder)
     return rollups.user_churn_label(wh.dim_users, wh.fact_events, wh.fact_subscriptions_clean,
                                     cfg, with_ref_date=True)
 
