@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from retentionkit.functions import rules
 from retentionkit.functions.parsing import (parse_boolean, parse_date, parse_iso_timestamp,
                                             parse_whole_number)
-from retentionkit.functions.text import canonicalize, normalized
+from retentionkit.functions.text import canonicalize
 from retentionkit.config import DEFAULT_CONFIG, RetentionConfig
 from retentionkit.operators.relational import find_orphans, latest_per_key, stack_tables
 from retentionkit.operators.staging import clean_assignments
-from retentionkit.sources.feeds import FEED_COLUMNS, FEED_IDS
+from retentionkit.sources.feeds import FEED_IDS
 
 
 def row_counts(tables: Mapping[str, DataFrame], name_col: str = "table_name") -> DataFrame:

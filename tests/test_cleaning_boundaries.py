@@ -4,7 +4,6 @@ Every raw value below is made up for the test and dirty on purpose.
 """
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 

@@ -1,7 +1,5 @@
 """Laws of the modelling and approximate jobs over a real feature table."""
 
-import math
-
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
