@@ -277,25 +277,31 @@ def classification_report(scored: DataFrame, label: str = LABEL) -> DataFrame:
     return counts.select("model", F.inline(F.array(*rows)))
 
 
-def roc_auc(scored: DataFrame, label: str = LABEL, bins: int = 4096) -> DataFrame:
+def roc_auc(scored: DataFrame, label: str = LABEL, bins: int = 256) -> DataFrame:
     """Exact ROC AUC per model: the share of (positive, negative) pairs ranked correctly,
     ties counting half.
 
-    Scores are grouped to distinct values with their class counts; the count of
-    negatives below each score is a prefix sum computed per probability bin (a table of
-    at most models x bins rows for the offsets) and then within each bin, so no model's
-    scores gather in a single task.
+    Scores are grouped to distinct values with their class counts. The count of
+    negatives below each score is a prefix sum, computed without gathering a model's
+    scores in one task: approximate quantiles of the distinct scores (one row of at most
+    ``bins`` edges per model) cut them into bins of similar size, bin totals (at most
+    models x bins rows) give each bin's offset, and the rest is a running sum inside each
+    bin. The quantiles only place the cuts; the result is exact.
     """
     per_score = scored.groupBy("model", "churn_probability").agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    binned = per_score.withColumn(
-        "_bin", F.least(F.floor(F.col("churn_probability") * bins), F.lit(bins - 1)).cast("int"))
+    quantiles = [i / bins for i in range(1, bins)]
+    edges = per_score.groupBy("model").agg(
+        F.percentile_approx("churn_probability", quantiles, 10 * bins).alias("_edges"))
+    binned = per_score.join(F.broadcast(edges), "model").withColumn(
+        "_bin", F.size(F.filter("_edges", lambda e: e < F.col("churn_probability"))))
     per_bin = binned.groupBy("model", "_bin").agg(F.sum("neg").alias("_bin_neg"))
     before = Window.partitionBy("model").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bin.withColumn("_neg_before_bin", F.coalesce(F.sum("_bin_neg").over(before), F.lit(0)))
     within = Window.partitionBy("model", "_bin").orderBy("churn_probability") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    ranked = binned.join(offsets.select("model", "_bin", "_neg_before_bin"), ["model", "_bin"]) \
+    ranked = binned.join(F.broadcast(offsets.select("model", "_bin", "_neg_before_bin")),
+                         ["model", "_bin"]) \
         .withColumn("_neg_below", F.col("_neg_before_bin")
                     + F.coalesce(F.sum("neg").over(within), F.lit(0)))
     totals = ranked.groupBy("model").agg(
