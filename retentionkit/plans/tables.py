@@ -31,7 +31,7 @@ def _staged(spark: SparkSession, folder: str, name: str) -> DataFrame:
     users_only = built_warehouse(spark, folder, upto="stg_users")
     raw = read_feeds_parquet(spark, folder)
     done = {"stg_users": users_only.stg_users}
-    return Warehouse._derive(raw, DEFAULT_CONFIG, done, name)
+    return Warehouse.derive(raw, DEFAULT_CONFIG, done, name)
 
 
 def stage_users(spark: SparkSession, folder: str) -> DataFrame:

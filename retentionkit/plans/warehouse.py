@@ -111,7 +111,7 @@ class Warehouse:
     cfg: RetentionConfig = DEFAULT_CONFIG
 
     @staticmethod
-    def _derive(raw: RawFeeds, cfg: RetentionConfig, done: dict[str, DataFrame],
+    def derive(raw: RawFeeds, cfg: RetentionConfig, done: dict[str, DataFrame],
                 name: str) -> DataFrame:
         g = done.get
         if name == "stg_users":
@@ -158,7 +158,7 @@ class Warehouse:
         """Lazy plans for every table (or for the tables up to ``upto``)."""
         done: dict[str, DataFrame] = {}
         for name in TABLE_LAYERS:
-            done[name] = cls._derive(raw, cfg, done, name)
+            done[name] = cls.derive(raw, cfg, done, name)
             if name == upto:
                 break
         empty = {f.name: None for f in fields(cls) if f.name != "cfg"}
@@ -176,7 +176,7 @@ class Warehouse:
         done: dict[str, DataFrame] = {}
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             for wave in build_waves(_needed(upto)):
-                plans = {n: cls._derive(raw, cfg, done, n) for n in wave}
+                plans = {n: cls.derive(raw, cfg, done, n) for n in wave}
                 futures = {n: pool.submit(store.write, df, TABLE_LAYERS[n], n)
                            for n, df in plans.items()}
                 for n, fut in futures.items():
