@@ -112,7 +112,8 @@ class Warehouse:
 
     @staticmethod
     def derive(raw: RawFeeds, cfg: RetentionConfig, done: dict[str, DataFrame],
-                name: str) -> DataFrame:
+               name: str) -> DataFrame:
+        """The plan of table ``name`` from the raw feeds and the tables in ``done``."""
         g = done.get
         if name == "stg_users":
             return staging.stg_users(raw.users, cfg)
