@@ -121,13 +121,15 @@ def value_counts(columns: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    # A few rows per column: ordering them for reading costs nothing.
+    return out.orderBy("table_name", "column_name", F.desc("rows"), F.asc_nulls_last("value"))
 
 
 def assignment_counts(assignments: DataFrame) -> DataFrame:
-    """Assignments per experiment and variant, unknown users included."""
+    """Assignments per experiment and variant, unknown users included, in that order."""
     return assignments.groupBy("experiment_name", "variant").agg(
-        F.count(F.lit(1)).alias("assignments"))
+        F.count(F.lit(1)).alias("assignments")).orderBy(
+        F.asc_nulls_last("experiment_name"), F.asc_nulls_last("variant"))
 
 
 def label_balance(features: DataFrame) -> DataFrame:
