@@ -22,20 +22,27 @@ def test_forest_shapes(spark, run):
     assert all(r["nodes"] == 2 * r["leaves"] - 1 and 0 <= r["depth"] <= 10 for r in rows)
 
 
-def test_logistic_gradient_vanishes(spark, run):
+def test_logistic_objective_is_at_its_minimum(spark, run):
     coefs = {r["feature"]: r["coefficient"] for r in modeling.fit_logistic(spark, FOLDER).collect()}
-    names = run.encoding.names
-    b = np.array([coefs[n] for n in names])
-    b0 = coefs["intercept"]
+    beta = np.array([coefs[n] for n in run.encoding.names] + [coefs["intercept"]])
     data = run.train.select(vector_to_array("features").alias("x"), "churned", "weight").collect()
-    X = np.array([r["x"] for r in data])
+    X = np.hstack([np.array([r["x"] for r in data]), np.ones((len(data), 1))])
     y = np.array([r["churned"] for r in data])
     w = np.array([r["weight"] for r in data])
-    p = 1 / (1 + np.exp(-(X @ b + b0)))
-    grad = np.append(X.T @ (w * (p - y)) + b, np.sum(w * (p - y)))
-    # Relative to the size of the loss gradient's terms, the optimum is reached.
-    scale = np.abs(X).T @ w + 1
-    assert np.max(np.abs(grad[:-1]) / scale) < 1e-4
+
+    def objective(b):
+        z = X @ b
+        return np.sum(w * (np.logaddexp(0, z) - y * z)) + 0.5 * np.sum(b[:-1] ** 2)
+
+    b = beta.copy()
+    for _ in range(30):  # Newton's method from the fitted point reaches the exact minimum
+        p = 1 / (1 + np.exp(-(X @ b)))
+        g = X.T @ (w * (p - y))
+        g[:-1] += b[:-1]
+        h = (X * (w * p * (1 - p))[:, None]).T @ X
+        h[:-1, :-1] += np.eye(len(b) - 1)
+        b = b - np.linalg.solve(h, g)
+    assert (objective(beta) - objective(b)) / objective(b) < 1e-6
 
 
 def test_scores_and_metrics_agree(spark, run):
