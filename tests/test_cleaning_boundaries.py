@@ -153,3 +153,11 @@ def test_latest_per_key_is_independent_of_partitioning(spark):
     a = sorted(latest_per_key(df, ["k"], "d", ["v"]).collect())
     b = sorted(latest_per_key(df.repartition(13), ["k"], "d", ["v"]).collect())
     assert a == b and len(a) == 7
+
+
+def test_meaningful_comment_length_and_csat_scale(spark):
+    rows = [("r1", "x" * 50, 1), ("r2", "😀" * 51, 3), ("r3", None, 5), ("r4", "é" * 51, None)]
+    df = spark.createDataFrame(rows, "response_id string, comment_text_clean string, csat_score int")
+    out = {r["response_id"]: (r["has_meaningful_comment"], r["csat_score_0_to_10"])
+           for r in fact_survey_responses(df).collect()}
+    assert out == {"r1": (0, 0.0), "r2": (1, 5.0), "r3": (0, 10.0), "r4": (1, None)}
