@@ -1,4 +1,4 @@
-"""Parsers and rule tables agree with plain-Python statements of the same rules.
+"""Parsers, rule tables and the latest-row rule agree with plain-Python statements of them.
 
 Generated values are made up for the test, many of them junk on purpose.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from retentionkit.functions import rules
 from retentionkit.functions.parsing import parse_date, parse_whole_number
 from retentionkit.functions.text import canonicalize
+from retentionkit.operators.relational import latest_per_key
 
 NUMBER_TEXT = st.one_of(
     st.decimals(min_value=-200, max_value=200, places=3, allow_nan=False).map(str),
@@ -93,3 +94,33 @@ DATE_TEXT = st.one_of(
 @given(st.lists(DATE_TEXT, min_size=50, max_size=200))
 def test_iso_dates(spark, values):
     assert run(spark, values, lambda c: parse_date(c, ("yyyy-M-d",))) == [iso_date(v) for v in values]
+
+
+KEYED_ROWS = st.lists(
+    st.tuples(st.sampled_from(["k1", "k2", "k3", None]),
+              st.one_of(st.none(), st.dates(dt.date(2023, 1, 1), dt.date(2023, 1, 10))),
+              st.one_of(st.none(), st.sampled_from(["a", "b", "B", "é", ""])),
+              st.one_of(st.none(), st.integers(-2, 2))),
+    min_size=1, max_size=120)
+
+
+def latest_rows(rows):
+    """Per key: latest date with NULL above every date, then smallest (s, n), NULL first."""
+    def rank(r):
+        _, d, s, n = r
+        return (d is not None, -(d.toordinal() if d else 0),
+                s is not None, s.encode() if s is not None else b"", n is not None, n or 0)
+    best = {}
+    for r in rows:
+        if r[0] not in best or rank(r) < rank(best[r[0]]):
+            best[r[0]] = r
+    return sorted(best.values(), key=lambda r: (r[0] is not None, r[0] or ""))
+
+
+@settings(max_examples=8, deadline=None)
+@given(KEYED_ROWS)
+def test_latest_per_key(spark, rows):
+    df = spark.createDataFrame(rows, "k string, d date, s string, n int")
+    got = latest_per_key(df.repartition(3), ["k"], "d", ["s", "n"]).collect()
+    got = sorted((tuple(r) for r in got), key=lambda r: (r[0] is not None, r[0] or ""))
+    assert got == latest_rows(rows)
