@@ -204,7 +204,7 @@ def sanity_audit(spark: SparkSession, folder: str) -> DataFrame:
         long(known_flag_violations(spark, folder), "known_flag_violations", []),
         long(date_coverage(spark, folder), "date_coverage", []),
         long(rule_violations(spark, folder), "rule_violations", []),
-        long(numeric_ranges(spark, folder), "numeric_ranges", ["metric"]).withColumnRenamed("metric", "metric"),
+        long(numeric_ranges(spark, folder), "numeric_ranges", ["metric"]),
         long(value_counts(spark, folder), "value_counts", ["table_name", "column_name", "value"]),
         long(assignment_counts(spark, folder), "assignment_counts", ["experiment_name", "variant"]),
         long(label_balance(spark, folder), "label_balance", ["churned"]),
