@@ -29,7 +29,7 @@ def small_forest(spark):
     path = tempfile.mkdtemp(prefix="forest-", dir=spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
     model.write().overwrite().save(path + "/m")
     nodes = read_forest_nodes(spark, path + "/m", 5, 4)
-    return model, nodes, X, df
+    return model, nodes, X, df, path + "/m"
 
 
 def _expected(nodes, x, known):
@@ -60,7 +60,7 @@ def _brute_force(tree_nodes, x, m):
 
 
 def test_matches_brute_force(small_forest):
-    model, nodes, X, _ = small_forest
+    model, nodes, X, _, _ = small_forest
     trees = {}
     for r in nodes.itertuples(index=False):
         trees.setdefault(int(r.treeID), {})[int(r.id)] = {
@@ -76,7 +76,7 @@ def test_matches_brute_force(small_forest):
 
 
 def test_additivity_and_prediction(spark, small_forest):
-    model, nodes, X, df = small_forest
+    model, nodes, X, df, _ = small_forest
     paths = forest_paths(nodes)
     phi, base = forest_shap(paths, X)
     pred = forest_predict(paths, X)
@@ -87,7 +87,7 @@ def test_additivity_and_prediction(spark, small_forest):
 
 
 def test_distributed_values_match_local(spark, small_forest):
-    _, nodes, X, df = small_forest
+    _, nodes, X, df, _ = small_forest
     paths = forest_paths(nodes)
     names = [f"f{i}" for i in range(X.shape[1])]
     out = shap_values(df.select(F.col("id").cast("string").alias("user_id"), "x").repartition(4),
@@ -98,3 +98,9 @@ def test_distributed_values_match_local(spark, small_forest):
     for i in range(len(X)):
         for j, n in enumerate(names):
             assert abs(got[(str(i), n)] - phi[i, j]) < 1e-12
+
+
+def test_node_table_above_its_bound_is_refused(spark, small_forest):
+    *_, path = small_forest
+    with pytest.raises(ValueError):
+        read_forest_nodes(spark, path, num_trees=1, max_depth=1)
