@@ -12,6 +12,10 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 
+#: Chunks handed to the tokenizer together; its results take far more memory than the ids.
+ENCODE_AT_ONCE = 8192
+
+
 class ChunkEncoder:
     """Joins remembered chunk encodings. ``encode`` turns distinct chunks into lists of ids."""
 
@@ -28,7 +32,9 @@ class ChunkEncoder:
             self._known.clear()
             missing = needed
         missing = list(missing)
-        for chunk, ids in zip(missing, self._encode(missing), strict=True):
-            self._known[chunk] = np.array(ids, self._dtype).tobytes()
+        for start in range(0, len(missing), ENCODE_AT_ONCE):
+            part = missing[start:start + ENCODE_AT_ONCE]
+            for chunk, ids in zip(part, self._encode(part), strict=True):
+                self._known[chunk] = np.array(ids, self._dtype).tobytes()
         known = self._known.__getitem__
         return [np.frombuffer(b"".join(map(known, chunks)), self._dtype) for chunks in texts]

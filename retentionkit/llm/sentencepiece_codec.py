@@ -130,7 +130,7 @@ class Codec:
                        for p, _, kind in model.pieces]
         self._lone_space = [self._tokenizer.token_to_id(MARKER)]
         self._prefix = model.add_prefix
-        self._encoder = ChunkEncoder(self._encode, "<i4", 600_000)
+        self._encoder = ChunkEncoder(self._encode, "<i4", 400_000)
         self.differing: set[bytes] = set()
 
     def _encode(self, chunks: list[bytes]) -> Iterator[list[int]]:
