@@ -1,29 +1,37 @@
-"""Statistical helpers written as Spark column expressions.
-
-Spark has no error function, so the normal tail uses the Chebyshev fit of erfc from
-Numerical Recipes (fractional error below 1.2e-7 everywhere), evaluated on executors.
-"""
+"""Statistical helpers written as Spark column expressions."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Coefficients of the Chebyshev fit of erfc, lowest order first.
-ERFC_COEFFICIENTS = (-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-                     0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277)
 # Two-sided 95% normal quantile.
 Z_95 = 1.959964
+#: Where the series and the continued fraction below both reach full precision.
+SWITCH = 2.5
+TERMS = 80
 
 
 def erfc(x: Column) -> Column:
+    """The complementary error function, which Spark lacks, to about 1e-15.
+
+    Near zero it is one minus the series x * sum((2x^2)^n / (1 * 3 * ... * (2n + 1))), whose
+    terms are all positive; further out it is Laplace's continued fraction.
+    """
     z = F.abs(x)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * z)
-    poly = F.lit(ERFC_COEFFICIENTS[-1])
-    for coef in reversed(ERFC_COEFFICIENTS[:-1]):
-        poly = F.lit(coef) + t * poly
-    ans = t * F.exp(-z * z + poly)
-    return F.when(x >= 0, ans).otherwise(F.lit(2.0) - ans)
+    scale = F.exp(-z * z) / math.sqrt(math.pi)
+    series = F.aggregate(
+        F.sequence(F.lit(1), F.lit(TERMS)), F.struct(z.alias("term"), z.alias("total")),
+        lambda state, n: F.struct(
+            (state["term"] * 2 * z * z / (2 * n + 1)).alias("term"),
+            (state["total"] + state["term"] * 2 * z * z / (2 * n + 1)).alias("total")),
+        lambda state: 1 - 2 * scale * state["total"])
+    fraction = scale / F.aggregate(F.sequence(F.lit(TERMS), F.lit(1), F.lit(-1)), z,
+                                   lambda below, n: z + n / (2 * below))
+    tail = F.when(z < SWITCH, series).otherwise(fraction)
+    return F.when(x >= 0, tail).otherwise(2 - tail)
 
 
 def normal_two_sided_p(z: Column) -> Column:

@@ -87,17 +87,18 @@ def activity_distribution(features: DataFrame) -> DataFrame:
 
 
 def subscription_tenure(features: DataFrame, valid_subs: DataFrame) -> DataFrame:
-    """Users, mean subscribed days and churn rate by subscription count and active flag.
+    """Users, mean tenure and churn rate by subscription count and active flag.
 
-    Subscribed days are the summed durations of a user's valid subscriptions, 0 for a
+    Tenure is the summed durations of a user's valid subscriptions, 0 for a
     user without any.
     """
-    days = valid_subs.groupBy("user_id").agg(F.sum("duration_days").alias("subscribed_days"))
+    days = valid_subs.groupBy("user_id").agg(F.sum("duration_days").alias("tenure_days"))
     joined = features.select("user_id", "num_subscriptions", "has_active_sub", "churned") \
         .join(days, "user_id", "left")
     return _with_rate(joined.groupBy("num_subscriptions", "has_active_sub").agg(
         *_churn_measures(),
-        F.avg(F.coalesce(F.col("subscribed_days"), F.lit(0))).alias("mean_subscribed_days")))
+        F.avg(F.coalesce(F.col("tenure_days"), F.lit(0))).alias("mean_tenure_days"))).select(
+        "num_subscriptions", "has_active_sub", "users", "mean_tenure_days", "churned_users", "churn_rate")
 
 
 def churn_by_segment(features: DataFrame, dims: Sequence[str] = SEGMENT_DIMENSIONS) -> DataFrame:
@@ -156,13 +157,13 @@ def satisfaction_by_churn(features: DataFrame) -> DataFrame:
 
 
 def usage_by_weekday(fact_events: DataFrame) -> DataFrame:
-    """Events, engagement events and active known users per weekday (Sunday 0)."""
-    dated = fact_events.where(F.col("event_date").isNotNull())
+    """Dated events of known users per weekday (Sunday 0): volume, users and user days."""
+    dated = fact_events.where(F.col("is_known_user") & F.col("event_date").isNotNull())
     return dated.groupBy("event_day_of_week").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("is_engagement_event").cast("bigint").alias("engagement_events"),
-        F.count_distinct(F.when(F.col("is_known_user"), F.col("user_id"))).alias("active_users"),
-    ).withColumn("engagement_rate", F.col("engagement_events") / F.col("events"))
+        F.count_distinct("user_id").alias("active_users"),
+        F.count_distinct("user_id", "event_date").alias("user_days"))
 
 
 def approx_feature_quantiles(features: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES,

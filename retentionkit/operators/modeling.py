@@ -164,13 +164,13 @@ def encode_features_long(inputs: DataFrame, enc: Encoding) -> DataFrame:
 
 
 def balanced_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
-    """Weight n_train / (classes * n_class) per training row; each class sums to n / classes."""
+    """Weight n_train / (2 * n_class) per training row, so that each class sums to half."""
     per_class = train.groupBy(label).agg(F.count(F.lit(1)).alias("_n_class"))
     # One row per class: the window over it and the broadcast of it are both bounded.
     everything = Window.partitionBy()
     weights = per_class.select(
         label, (F.sum("_n_class").over(everything)
-                / (F.count(F.lit(1)).over(everything) * F.col("_n_class"))).alias("weight"))
+                / (2 * F.col("_n_class"))).alias("weight"))
     return train.join(F.broadcast(weights), label, "inner")
 
 
@@ -188,7 +188,10 @@ def fit_logistic(train: DataFrame, features_col: str = "features", label: str =
                             regParam=1.0 / (c * total_weight), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, maxIter=max_iter,
                             tol=tol, family="binomial")
-    return lr.fit(train.withColumn("_label", F.col(label).cast("double")))
+    model = lr.fit(train.withColumn("_label", F.col(label).cast("double")))
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"logistic regression did not converge in {max_iter} iterations")
+    return model
 
 
 def fit_forest(train: DataFrame, features_col: str = "features", label: str = LABEL,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentionkit.functions import rules
@@ -112,17 +112,16 @@ def numeric_ranges(columns: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     return out
 
 
-def value_counts(columns: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Rows per value of each named column, NULL being a value of its own."""
+def value_counts(columns: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """Rows per value of each column, NULL being a value of its own."""
     parts = [df.groupBy(F.col(c).cast("string").alias("value"))
-             .agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "value", "rows")
-             for table, df, c in columns]
+             .agg(F.count(F.lit(1)).alias("n"))
+             .select(F.lit(c).alias("dimension"), "value", "n") for df, c in columns]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     # A few rows per column: ordering them for reading costs nothing.
-    return out.orderBy("table_name", "column_name", F.desc("rows"), F.asc_nulls_last("value"))
+    return out.orderBy("dimension", F.desc("n"), F.asc_nulls_last("value"))
 
 
 def assignment_counts(assignments: DataFrame) -> DataFrame:
@@ -249,6 +248,8 @@ def user_activity_sample(users: DataFrame, events: DataFrame, subs: DataFrame,
     Joining the facts one at a time and keeping the first ``n`` rows after each join
     gives the same rows as ordering the full product, because every prefix row yields at
     least one output row; so a busy user never multiplies into its full cross product.
+    A fact is first cut down to the users still in the sample, at most ``n``, and to the
+    first ``n`` rows of each, so only those rows are shuffled.
     """
     def nulls_first(cols):
         return [F.col(c).asc_nulls_first() for c in cols]
@@ -262,7 +263,11 @@ def user_activity_sample(users: DataFrame, events: DataFrame, subs: DataFrame,
         (assignments, ["experiment_name", "variant"]),
     ]
     for fact, fact_cols in steps:
-        out = out.join(fact.select("user_id", *fact_cols), "user_id", "left")
+        sampled = F.broadcast(out.select("user_id").distinct())
+        first = F.row_number().over(Window.partitionBy("user_id").orderBy(*nulls_first(fact_cols)))
+        rows = fact.select("user_id", *fact_cols).join(sampled, "user_id", "left_semi") \
+            .withColumn("_place", first).where(F.col("_place") <= n).drop("_place")
+        out = out.join(rows, "user_id", "left")
         cols = cols + fact_cols
         out = out.select(*cols).orderBy(*nulls_first(cols)).limit(n)
     return out

@@ -73,13 +73,13 @@ def user_survey_agg(fact_surveys: DataFrame) -> DataFrame:
 
     Shares are fractions of all responses, invalid scores included; means skip NULL.
     """
-    category = F.upper(F.col("nps_category"))
+    category = F.col("nps_category")
     return fact_surveys.where(F.col("is_known_user")).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("num_surveys"),
         F.avg("nps_score").alias("avg_nps_score"),
         F.avg("csat_score_0_to_10").alias("avg_csat_0_to_10"),
-        F.avg(F.when(category == "PROMOTER", 1).otherwise(0)).alias("pct_promoter"),
-        F.avg(F.when(category == "DETRACTOR", 1).otherwise(0)).alias("pct_detractor"),
+        F.avg(F.when(category == "promoter", 1).otherwise(0)).alias("pct_promoter"),
+        F.avg(F.when(category == "detractor", 1).otherwise(0)).alias("pct_detractor"),
         F.avg("has_meaningful_comment").alias("pct_with_meaningful_comment"),
         F.max("response_date").alias("last_survey_date"),
     )

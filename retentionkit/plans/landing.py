@@ -50,11 +50,18 @@ def export_features_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_exported_csv(spark, path, features.columns)
 
 
-def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole nightly build, every table written; returns rows per written table."""
-    store = TableStore.fresh(spark)
+def warehouse_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The whole nightly build, every table written; returns rows per written table.
+
+    With ``output`` the tables are published there: a build writes a version of its own and
+    becomes current only when complete, so a stopped build leaves the last one readable
+    through ``TableStore.current``.
+    """
+    store = TableStore.next_version(spark, output) if output else TableStore.fresh(spark)
     wh = Warehouse.materialize(read_feeds_parquet(spark, folder), store, DEFAULT_CONFIG)
-    register_warehouse(spark, folder, wh)
+    register_warehouse(spark, folder, wh, store)
+    if output:
+        store.publish(output)
     return build_summary(store)
 
 
@@ -71,11 +78,26 @@ def upsert_users(current: DataFrame | None, batch_raw: DataFrame,
     return latest_per_key(merged, ["user_id"], "signup_date", list(STG_USERS_COLUMNS[2:]))
 
 
+def merge_users(spark: SparkSession, batch: DataFrame, output: str,
+                cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Merge one batch of raw users into the table kept at ``output`` and publish the result.
+
+    A batch that failed before its version was published is simply merged again, and a
+    replayed batch changes nothing.
+    """
+    before = TableStore.current(spark, output)
+    current = before.read("transform", "stg_users") if before else None
+    store = TableStore.next_version(spark, output)
+    merged = store.write(upsert_users(current, batch, cfg), "transform", "stg_users")
+    store.publish(output)
+    return merged
+
+
 def merge_user_batches(spark: SparkSession, batches: list[DataFrame],
                        cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Apply batches in order, writing each new version of the table before the next."""
-    store = TableStore.fresh(spark, "users-upsert")
-    current = None
-    for i, batch in enumerate(batches):
-        current = store.write(upsert_users(current, batch, cfg), "transform", f"stg_users_v{i + 1}")
-    return current
+    output = run_folder(spark, "users-upsert")
+    merged = None
+    for batch in batches:
+        merged = merge_users(spark, batch, output, cfg)
+    return merged

@@ -3,12 +3,11 @@
 Reports read the tables of a warehouse build rather than re-running the cleaning for
 every report: the first report for a folder writes the warehouse under the shared folder
 and later ones in the same application scan those tables. A change to the raw files
-(size or modification time) triggers a fresh build.
+(any part file's path, size or time) triggers a fresh build.
 """
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,39 +20,53 @@ from retentionkit.plans.warehouse import Warehouse
 from retentionkit.sources.feeds import FEED_COLUMNS, read_feeds_parquet
 from retentionkit.sources.store import TableStore
 
-_BUILDS: dict[tuple, Warehouse] = {}
+_BUILDS: dict[tuple, tuple[Warehouse, TableStore]] = {}
 _LOCK = threading.Lock()
 
 
-def _fingerprint(folder: str) -> tuple:
-    marks = []
+def _fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """Path, size and time of every file of the raw feeds, on whatever store they lie.
+
+    A feed that cannot be listed raises, so that reports never serve tables of unknown age.
+    """
+    jvm, marks = spark.sparkContext._jvm, []
     for feed in FEED_COLUMNS:
-        path = f"{folder.removeprefix('file:')}/{feed}.parquet"
-        try:
-            st = os.stat(path)
-            marks.append((feed, st.st_size, st.st_mtime_ns))
-        except OSError:
-            marks.append((feed, None, None))
-    return tuple(marks)
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{feed}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            found = files.next()
+            marks.append((found.getPath().toString(), found.getLen(), found.getModificationTime()))
+    return tuple(sorted(marks))
+
+
+def _key(spark: SparkSession, folder: str) -> tuple:
+    return spark.sparkContext.applicationId, folder.rstrip("/"), _fingerprint(spark, folder)
+
+
+def _built(spark: SparkSession, folder: str) -> tuple[Warehouse, TableStore]:
+    key = _key(spark, folder)
+    with _LOCK:
+        if key not in _BUILDS:
+            store = TableStore.fresh(spark)
+            _BUILDS[key] = (Warehouse.materialize(read_feeds_parquet(spark, folder), store,
+                                                  DEFAULT_CONFIG), store)
+        return _BUILDS[key]
 
 
 def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
     """The written warehouse for the raw feeds under ``folder``, built once per application."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), _fingerprint(folder))
-    with _LOCK:
-        wh = _BUILDS.get(key)
-        if wh is None:
-            wh = Warehouse.materialize(read_feeds_parquet(spark, folder), TableStore.fresh(spark),
-                                       DEFAULT_CONFIG)
-            _BUILDS[key] = wh
-    return wh
+    return _built(spark, folder)[0]
+
+
+def warehouse_store(spark: SparkSession, folder: str) -> TableStore:
+    """Where the tables of ``warehouse_for`` lie."""
+    return _built(spark, folder)[1]
 
 
-def register_warehouse(spark: SparkSession, folder: str, wh: Warehouse) -> None:
-    """Make a finished build the warehouse that later reports on ``folder`` read."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), _fingerprint(folder))
+def register_warehouse(spark: SparkSession, folder: str, wh: Warehouse, store: TableStore) -> None:
+    """Let reports read a build that was just written for ``folder``."""
     with _LOCK:
-        _BUILDS[key] = wh
+        _BUILDS[_key(spark, folder)] = (wh, store)
 
 
 def features_for(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,12 +150,12 @@ def value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of plans, channels, devices, event types and NPS and CSAT bands."""
     wh = warehouse_for(spark, folder)
     return quality.value_counts([
-        ("dim_users", wh.dim_users, "plan_type"),
-        ("dim_users", wh.dim_users, "acquisition_channel"),
-        ("dim_users", wh.dim_users, "primary_device"),
-        ("fact_events", wh.fact_events, "event_type"),
-        ("fact_survey_responses", wh.fact_survey_responses, "nps_category"),
-        ("fact_survey_responses", wh.fact_survey_responses, "csat_category"),
+        (wh.dim_users, "plan_type"),
+        (wh.dim_users, "acquisition_channel"),
+        (wh.dim_users, "primary_device"),
+        (wh.fact_events, "event_type"),
+        (wh.fact_survey_responses, "nps_category"),
+        (wh.fact_survey_responses, "csat_category"),
     ])
 
 
@@ -163,13 +176,12 @@ def user_activity_sample(spark: SparkSession, folder: str) -> DataFrame:
 def subscription_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Subscriptions left out of revenue and churn, with every reason that applies."""
     subs = warehouse_for(spark, folder).fact_subscriptions_clean
-    reasons = F.array_compact(F.array(
-        F.when(~F.col("is_known_user"), F.lit("unknown_user")),
-        F.when(~F.col("is_price_valid"), F.lit("invalid_price")),
-        F.when(~F.col("is_duration_valid_clean"), F.lit("invalid_duration"))))
-    return subs.select("subscription_id", "user_id", "start_date", "end_date", "duration_days",
-                       "price_usd", F.array_join(reasons, ",").alias("reasons")) \
-        .where(F.col("reasons") != "")
+    rejects = subs.select("subscription_id", "user_id", (~F.col("is_known_user")).alias("unknown_user"),
+                          (~F.col("is_price_valid")).alias("bad_price"),
+                          (~F.col("is_duration_valid_clean")).alias("bad_duration")) \
+        .where("unknown_user or bad_price or bad_duration")
+    # The quarantine table lies beside the fact table it was split from.
+    return warehouse_store(spark, folder).write(rejects, "analytics", "subscription_rejects")
 
 
 def parse_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +217,7 @@ def sanity_audit(spark: SparkSession, folder: str) -> DataFrame:
         long(date_coverage(spark, folder), "date_coverage", []),
         long(rule_violations(spark, folder), "rule_violations", []),
         long(numeric_ranges(spark, folder), "numeric_ranges", ["metric"]),
-        long(value_counts(spark, folder), "value_counts", ["table_name", "column_name", "value"]),
+        long(value_counts(spark, folder), "value_counts", ["dimension", "value"]),
         long(assignment_counts(spark, folder), "assignment_counts", ["experiment_name", "variant"]),
         long(label_balance(spark, folder), "label_balance", ["churned"]),
         long(sample, "sample_join", []),

@@ -2,9 +2,9 @@
 
 Each ``<name>.sql`` file holds one ``SELECT`` over the raw feeds or over other named
 tables; its first line, ``-- uses: a, b``, lists the tables it reads besides the raw
-feeds. ``statement(name)`` returns a self-contained query that defines every table it
-needs as a common table expression, so it runs against the five raw feeds alone,
-registered as views under their names.
+feeds. ``statement(name)`` returns one query that defines every table it needs as a common
+table expression. Tables without a statement here, and the raw feeds, are read as views
+registered under their names.
 """
 
 from __future__ import annotations
@@ -12,10 +12,6 @@ from __future__ import annotations
 from functools import cache
 from importlib import resources
 
-RAW_FEEDS = ("users_raw", "subscriptions_raw", "events_raw", "survey_responses_raw",
-             "experiment_assignments_raw")
-
-
 @cache
 def _body(name: str) -> tuple[tuple[str, ...], str]:
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
@@ -27,17 +23,18 @@ def _body(name: str) -> tuple[tuple[str, ...], str]:
     return uses, text.strip().rstrip(";")
 
 
+@cache
 def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))
 
 
 def statement(name: str) -> str:
-    """A self-contained query for ``name`` over the raw feeds."""
+    """One query for ``name`` over the registered tables."""
     order: list[str] = []
 
     def visit(n: str) -> None:
-        if n in order or n in RAW_FEEDS:
+        if n in order or n not in available():
             return
         for dep in _body(n)[0]:
             visit(dep)

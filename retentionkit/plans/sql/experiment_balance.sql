@@ -18,14 +18,10 @@ WITH a AS (
 ), chi AS (
     SELECT nc, nt, CASE WHEN nc + nt > 0 THEN (nc - (nc + nt) / 2) * (nc - (nc + nt) / 2) / ((nc + nt) / 2)
         + (nt - (nc + nt) / 2) * (nt - (nc + nt) / 2) / ((nc + nt) / 2) END AS chi2 FROM sizes
-), chi_t AS (
-    SELECT *, 1.0 / (1.0 + 0.5 * SQRT(chi2 / 2)) AS tt FROM chi
 )
 SELECT 'arm_size' AS attribute, nc AS control_value, nt AS treatment_value, chi2 AS statistic,
-    tt * EXP(-(chi2 / 2) + (-1.26551223 + tt * (1.00002368 + tt * (0.37409196 + tt * (0.09678418
-        + tt * (-0.18628806 + tt * (0.27886807 + tt * (-1.13520398 + tt * (1.48851587 + tt * (-0.82215223
-        + tt * 0.17087277)))))))))) AS p_value
-FROM chi_t
+    erfc(SQRT(chi2 / 2)) AS p_value
+FROM chi
 UNION ALL
 SELECT attribute, mc, mt,
     CASE WHEN SQRT((vc + vt) / 2) <> 0 THEN (mt - mc) / SQRT((vc + vt) / 2) END, CAST(NULL AS DOUBLE)

@@ -12,16 +12,9 @@ WITH w AS (
     FROM w
 ), z AS (
     SELECT *, CASE WHEN test_se > 0 THEN lift / test_se END AS statistic FROM se
-), t AS (
-    SELECT *, 1.0 / (1.0 + 0.5 * (ABS(statistic) / SQRT(2.0))) AS tt FROM z
 )
-SELECT metric, statistic,
-    tt * EXP(-(ABS(statistic) / SQRT(2.0)) * (ABS(statistic) / SQRT(2.0)) + (-1.26551223 + tt * (1.00002368
-        + tt * (0.37409196 + tt * (0.09678418 + tt * (-0.18628806 + tt * (0.27886807 + tt * (-1.13520398
-        + tt * (1.48851587 + tt * (-0.82215223 + tt * 0.17087277)))))))))) AS p_value,
+SELECT metric, statistic, erfc(ABS(statistic) / SQRT(2.0)) AS p_value,
     CASE WHEN ci_se > 0 THEN lift - 1.959964 * ci_se END AS ci_low,
     CASE WHEN ci_se > 0 THEN lift + 1.959964 * ci_se END AS ci_high,
-    COALESCE(tt * EXP(-(ABS(statistic) / SQRT(2.0)) * (ABS(statistic) / SQRT(2.0)) + (-1.26551223 + tt * (1.00002368
-        + tt * (0.37409196 + tt * (0.09678418 + tt * (-0.18628806 + tt * (0.27886807 + tt * (-1.13520398
-        + tt * (1.48851587 + tt * (-0.82215223 + tt * 0.17087277)))))))))) < 0.05, FALSE) AS significant
-FROM t
+    COALESCE(erfc(ABS(statistic) / SQRT(2.0)) < 0.05, FALSE) AS significant
+FROM z

@@ -1,5 +1,4 @@
 -- uses: fact_events
-SELECT event_date, CAST(COUNT(*) AS BIGINT) AS events,
-    CAST(COUNT(*) FILTER (WHERE NOT is_known_user) AS BIGINT) AS orphan_events,
-    COUNT(*) FILTER (WHERE NOT is_known_user) / COUNT(*) AS orphan_share
-FROM fact_events GROUP BY event_date
+SELECT event_date, COUNT(*) AS orphan_events, COUNT(DISTINCT user_id) AS distinct_ids,
+       COUNT(*) - COUNT(user_id) AS null_ids
+FROM fact_events WHERE NOT is_known_user GROUP BY event_date

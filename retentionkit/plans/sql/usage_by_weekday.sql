@@ -1,6 +1,4 @@
 -- uses: fact_events
-SELECT event_day_of_week, CAST(COUNT(*) AS BIGINT) AS events,
-       CAST(SUM(is_engagement_event) AS BIGINT) AS engagement_events,
-       CAST(COUNT(DISTINCT CASE WHEN is_known_user THEN user_id END) AS BIGINT) AS active_users,
-       SUM(is_engagement_event) / COUNT(*) AS engagement_rate
-FROM fact_events WHERE event_date IS NOT NULL GROUP BY event_day_of_week
+SELECT event_day_of_week, COUNT(*) AS events, SUM(is_engagement_event) AS engagement_events,
+       COUNT(DISTINCT user_id) AS active_users, COUNT(DISTINCT (user_id, event_date)) AS user_days
+FROM fact_events WHERE is_known_user AND event_date IS NOT NULL GROUP BY event_day_of_week

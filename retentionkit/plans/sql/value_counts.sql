@@ -1,8 +1,7 @@
 -- uses: dim_users, fact_events, fact_survey_responses
-SELECT 'dim_users' AS table_name, 'plan_type' AS column_name, plan_type AS value, CAST(COUNT(*) AS BIGINT) AS rows
-FROM dim_users GROUP BY plan_type
-UNION ALL SELECT 'dim_users', 'acquisition_channel', acquisition_channel, COUNT(*) FROM dim_users GROUP BY acquisition_channel
-UNION ALL SELECT 'dim_users', 'primary_device', primary_device, COUNT(*) FROM dim_users GROUP BY primary_device
-UNION ALL SELECT 'fact_events', 'event_type', event_type, COUNT(*) FROM fact_events GROUP BY event_type
-UNION ALL SELECT 'fact_survey_responses', 'nps_category', nps_category, COUNT(*) FROM fact_survey_responses GROUP BY nps_category
-UNION ALL SELECT 'fact_survey_responses', 'csat_category', csat_category, COUNT(*) FROM fact_survey_responses GROUP BY csat_category
+SELECT 'plan_type' AS dimension, plan_type AS value, COUNT(*) AS n FROM dim_users GROUP BY plan_type
+UNION ALL SELECT 'acquisition_channel', acquisition_channel, COUNT(*) FROM dim_users GROUP BY acquisition_channel
+UNION ALL SELECT 'primary_device', primary_device, COUNT(*) FROM dim_users GROUP BY primary_device
+UNION ALL SELECT 'event_type', event_type, COUNT(*) FROM fact_events GROUP BY event_type
+UNION ALL SELECT 'nps_category', nps_category, COUNT(*) FROM fact_survey_responses GROUP BY nps_category
+UNION ALL SELECT 'csat_category', csat_category, COUNT(*) FROM fact_survey_responses GROUP BY csat_category

@@ -1,9 +1,9 @@
 """Streaming jobs over arriving raw events, run until the available input is processed.
 
 Each job stages users once from ``users_raw``, streams ``events_raw`` from the folder,
-keeps its sink and checkpoint in a fresh folder under the cluster's shared folder, and
-returns the resulting table. Restarting a job on the same ``StreamOutput`` resumes from
-its checkpoint with no lost or doubled rows.
+and returns the resulting table. Its sink and checkpoint lie in the folder ``output``; a job
+started again with the same folder resumes from there with no lost or doubled rows. Without
+one, a fresh folder under the cluster's shared folder is used.
 """
 
 from __future__ import annotations
@@ -22,54 +22,58 @@ def staged_users(spark: SparkSession, folder: str) -> DataFrame:
         stg_users(read_feed_parquet(spark, folder, "users_raw")), "transform", "stg_users")
 
 
+def _output(spark: SparkSession, output: str | None, purpose: str) -> S.StreamOutput:
+    return S.StreamOutput(output.rstrip("/")) if output else S.StreamOutput.fresh(spark, purpose)
+
+
 def fact_stream(spark: SparkSession, folder: str, users: DataFrame,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     return S.staged_event_stream(S.read_event_stream(spark, folder,
                                                      max_files_per_trigger=max_files_per_trigger), users)
 
 
-def stream_fact_events(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fact_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Arriving events staged and appended to the event fact table."""
-    out = S.StreamOutput.fresh(spark, "stream-fact-events")
+    out = _output(spark, output, "stream-fact-events")
     S.run(S.start_append(fact_stream(spark, folder, staged_users(spark, folder)), out))
     return spark.read.parquet(out.sink)
 
 
-def stream_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_event_dedup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One row per event id; a re-delivery in a later batch adds nothing."""
-    out = S.StreamOutput.fresh(spark, "stream-event-dedup")
+    out = _output(spark, output, "stream-event-dedup")
     facts = fact_stream(spark, folder, staged_users(spark, folder))
     S.run(S.start_append(facts.dropDuplicates(["event_id"]), out))
     return spark.read.parquet(out.sink)
 
 
-def stream_daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_event_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Events, distinct known users and orphan events per day and event type."""
-    out = S.StreamOutput.fresh(spark, "stream-daily-counts")
+    out = _output(spark, output, "stream-daily-counts")
     facts = fact_stream(spark, folder, staged_users(spark, folder))
     S.run(S.start_changelog(S.daily_event_user_counts(facts), out))
     return S.daily_counts_table(S.changelog_state(spark, out, "daily"))
 
 
-def stream_user_activity(spark: SparkSession, folder: str) -> DataFrame:
+def stream_user_activity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The per-user event rollup, kept current as events arrive."""
-    out = S.StreamOutput.fresh(spark, "stream-user-activity")
+    out = _output(spark, output, "stream-user-activity")
     facts = fact_stream(spark, folder, staged_users(spark, folder))
     S.run(S.start_changelog(S.user_day_counts(facts), out))
     return S.user_activity_table(S.changelog_state(spark, out, "user_days"))
 
 
-def stream_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+def stream_last_seen(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every user's last activity and whether it lies before the churn cutoff."""
-    out = S.StreamOutput.fresh(spark, "stream-last-seen")
+    out = _output(spark, output, "stream-last-seen")
     users = staged_users(spark, folder)
     S.run(S.start_changelog(S.last_seen(fact_stream(spark, folder, users)), out))
     return S.last_seen_table(users, S.changelog_state(spark, out, "last_seen"))
 
 
-def stream_orphan_events(spark: SparkSession, folder: str) -> DataFrame:
+def stream_orphan_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Events of unknown users per day, the streaming form of the orphan audit."""
-    out = S.StreamOutput.fresh(spark, "stream-orphans")
+    out = _output(spark, output, "stream-orphans")
     facts = fact_stream(spark, folder, staged_users(spark, folder))
     S.run(S.start_changelog(S.daily_orphans(facts), out))
     return S.orphan_monitor_table(S.changelog_state(spark, out, "orphans"))

@@ -8,9 +8,12 @@ recomputing it.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from retentionkit.session import run_folder
+from retentionkit.session import run_folder, write_bytes
 
 
 class TableStore:
@@ -24,6 +27,28 @@ class TableStore:
         """A new, empty store under the cluster's shared folder."""
         return cls(spark, run_folder(spark, purpose))
 
+    @classmethod
+    def next_version(cls, spark: SparkSession, output: str) -> "TableStore":
+        """An empty store for a new version of the tables published at ``output``."""
+        return cls(spark, f"{output.rstrip('/')}/versions/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+    @classmethod
+    def current(cls, spark: SparkSession, output: str) -> "TableStore | None":
+        """The version last published at ``output``, if any."""
+        pointers = f"{output.rstrip('/')}/published"
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pointers)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+        return cls(spark, f"{output.rstrip('/')}/versions/{max(names)}") if names else None
+
+    def publish(self, output: str) -> None:
+        """Make this version the current one at ``output``, by adding an empty file named for it.
+
+        Older versions stay for readers that still use them; removing them is up to the owner
+        of the folder.
+        """
+        write_bytes(self.spark, f"{output.rstrip('/')}/published/{self.root.rsplit('/', 1)[1]}", b"")
+
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 

@@ -137,10 +137,9 @@ def last_seen(facts: DataFrame) -> DataFrame:
 
 
 def daily_orphans(facts: DataFrame) -> DataFrame:
-    """Events and events of unknown users per event date (NULL date included)."""
-    return facts.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(~F.col("is_known_user")).alias("orphan_events"))
+    """Events per event date and unknown user (NULL dates and ids are groups of their own)."""
+    return facts.where(~F.col("is_known_user")).groupBy("event_date", "user_id").agg(
+        F.count(F.lit(1)).alias("events"))
 
 
 # Current tables derived from the change logs.
@@ -182,8 +181,11 @@ def last_seen_table(users: DataFrame, seen: DataFrame,
 
 
 def orphan_monitor_table(daily: DataFrame) -> DataFrame:
-    return daily.select("event_date", "events", "orphan_events",
-                        (F.col("orphan_events") / F.col("events")).alias("orphan_share"))
+    """Per date: events of unknown users, how many different ids, and events without one."""
+    return daily.groupBy("event_date").agg(
+        F.sum("events").alias("orphan_events"), F.count("user_id").alias("distinct_ids"),
+        F.coalesce(F.sum(F.when(F.col("user_id").isNull(), F.col("events"))), F.lit(0)).cast("long")
+        .alias("null_ids"))
 
 
 CHANGELOG_SCHEMAS = {
@@ -192,7 +194,7 @@ CHANGELOG_SCHEMAS = {
     "user_days": ("user_id string, event_date date, events long, engagement long",
                   ["user_id", "event_date"]),
     "last_seen": ("user_id string, last_event_date date", ["user_id"]),
-    "orphans": ("event_date date, events long, orphan_events long", ["event_date"]),
+    "orphans": ("event_date date, user_id string, events long", ["event_date", "user_id"]),
 }
 
 

@@ -9,11 +9,22 @@ import math
 import duckdb
 import pandas as pd
 
+from retentionkit.plans.reports import warehouse_for
 from retentionkit.sources.feeds import FEED_COLUMNS
 
 
-def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
+#: Tables without a statement of their own; those that read them take what Spark wrote.
+WRITTEN = ("stg_users", "fact_subscriptions_clean", "user_events_agg", "user_subscription_agg",
+           "user_survey_agg", "user_experiment_agg")
+
+
+def duckdb_over(folder: str, spark=None) -> duckdb.DuckDBPyConnection:
+    """The raw feeds as views and, with a session, the written tables of ``WRITTEN``."""
     con = duckdb.connect()
+    con.create_function("erfc", math.erfc, ["DOUBLE"], "DOUBLE")
+    for name in WRITTEN if spark else ():
+        files = [f.removeprefix("file://") for f in warehouse_for(spark, folder).table(name).inputFiles()]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet({files})")
     for feed in FEED_COLUMNS:
         con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{folder}/{feed}.parquet')")
     return con
