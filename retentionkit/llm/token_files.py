@@ -10,7 +10,7 @@ maps the file and slices it without copying. An index table says where each docu
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,8 +29,8 @@ BATCH_SEQUENCES = 256
 
 
 @lru_cache(maxsize=2)
-def word_encoder(definition: str) -> ChunkEncoder:
-    """An encoder of white-space separated words for a tokenizer that drops white space."""
+def word_encoder(definition: str) -> tuple[ChunkEncoder, Callable[[bytes], list[bytes]]]:
+    """An encoder of words for a tokenizer that drops white space, and what splits texts for it."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
@@ -58,7 +58,14 @@ def word_encoder(definition: str) -> ChunkEncoder:
             else:
                 yield next(others).ids
 
-    return ChunkEncoder(encode, _id_type(tokenizer.get_vocab_size()))
+    special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def split(text: bytes) -> list[bytes]:
+        # Folding A-Z first leaves fewer distinct words, unless it would spell a special token.
+        folded = text.lower() if direct else text
+        return (text if any(token in folded for token in special) else folded).split()
+
+    return ChunkEncoder(encode, _id_type(tokenizer.get_vocab_size())), split
 
 
 def _id_type(vocabulary: int) -> str:
@@ -144,13 +151,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         definition = spark.sparkContext.broadcast(source.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = word_encoder(definition.value), TaskContext.get()
+        (encoder, split), task = word_encoder(definition.value), TaskContext.get()
         # A task that runs again writes another file; the index names that of the one that counted.
         name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}.arrow"
         writer = None
         for batch in batches:
             for part in text_slices(batch):
-                texts = [(t or "").encode().split() for t in part.column("text").to_pylist()]
+                texts = [split((t or "").encode()) for t in part.column("text").to_pylist()]
                 first, count = [], []
                 for ids in encoder.ids(texts):
                     writer = writer or SequenceWriter(f"{folder}/{name}", ids.dtype)
