@@ -15,7 +15,7 @@ import importlib
 
 from retentionkit.session import build_session
 
-MODULES = ("tables", "reports", "landing", "modeling", "streams")
+MODULES = ("tables", "reports", "landing", "lifecycle", "modeling", "streams")
 
 
 def resolve(job: str):

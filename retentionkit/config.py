@@ -24,6 +24,8 @@ class RetentionConfig:
     # Inclusive valid ranges of raw numbers.
     age_range: tuple[int, int] = (16, 100)
     price_range: tuple[int, int] = (0, 50)
+    # Decimal places of prices: 0 rounds to whole units, 2 keeps cents.
+    price_scale: int = 0
     nps_range: tuple[int, int] = (0, 10)
     csat_range: tuple[int, int] = (1, 5)
     # Billing terms that count as standard, and the longest credible subscription.

@@ -34,14 +34,19 @@ def parse_iso_timestamp(c: str | Column) -> Column:
     return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def parse_whole_number(c: str | Column, lo: int, hi: int) -> Column:
+def parse_decimal(c: str | Column, lo: int, hi: int, scale: int) -> Column:
     """Trimmed decimal text rounded half away from zero, kept only inside ``[lo, hi]``.
 
-    The text is read as ``decimal(38,0)``, which rounds ('9.99' is 10, '32.0' is 32);
-    values outside the inclusive range become NULL rather than being clamped.
+    ``scale`` is the number of decimal places kept; values outside the inclusive range become
+    NULL rather than being clamped.
     """
-    number = F.trim(_col(c)).try_cast("decimal(38,0)")
-    return F.when(number.between(lo, hi), number.cast("int"))
+    number = F.trim(_col(c)).try_cast(f"decimal(38,{scale})")
+    return F.when(number.between(lo, hi), number)
+
+
+def parse_whole_number(c: str | Column, lo: int, hi: int) -> Column:
+    """Like ``parse_decimal`` without decimal places: '9.99' is 10 and '32.0' is 32."""
+    return parse_decimal(c, lo, hi, 0).cast("int")
 
 
 def parse_boolean(c: str | Column) -> Column:

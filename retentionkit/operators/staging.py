@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from retentionkit.config import DEFAULT_CONFIG, RetentionConfig
 from retentionkit.functions import rules
 from retentionkit.functions.bands import csat_category, nps_category
-from retentionkit.functions.parsing import (blank_to_null, parse_boolean, parse_date,
+from retentionkit.functions.parsing import (blank_to_null, parse_boolean, parse_date, parse_decimal,
                                             parse_iso_timestamp, parse_whole_number)
 from retentionkit.functions.text import canonicalize, has_html, has_url, normalized, strip_markup
 from retentionkit.operators.relational import flag_known_users, latest_per_key
@@ -53,7 +53,7 @@ def clean_subscriptions(raw: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -
         "subscription_id", "user_id",
         start.alias("start_date"), end.alias("end_date"),
         canonicalize("billing_period", rules.BILLING_PERIOD).alias("billing_period"),
-        parse_whole_number("price_usd", *cfg.price_range).cast("decimal(12,2)").alias("price_usd"),
+        parse_decimal("price_usd", *cfg.price_range, cfg.price_scale).cast("decimal(12,2)").alias("price_usd"),
         parse_boolean("is_active").alias("is_active"),
     )
     duration = F.datediff("end_date", "start_date")

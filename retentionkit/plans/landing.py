@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,27 @@ def warehouse_build(spark: SparkSession, folder: str, output: str | None = None)
     return build_summary(store)
 
 
+def build_from_csv(spark: SparkSession, csv_paths: Mapping[str, str], output: str) -> DataFrame:
+    """Land the five CSV feeds and build every table from them; returns rows per feed.
+
+    Raw and built tables form one version, published at ``output`` when complete. A new
+    delivery so replaces the earlier one in all tables, and a build that fails leaves the
+    last version readable through ``TableStore.current``.
+    """
+    store = TableStore.next_version(spark, output)
+    land_raw_feeds(spark, csv_paths, store)
+    raw = landed_feeds(store)
+    wh = Warehouse.materialize(raw, store, DEFAULT_CONFIG)
+    store.publish(output)
+    staged = {"users_raw": wh.stg_users.withColumn("is_known_user", F.lit(True)),
+              "subscriptions_raw": wh.stg_subscriptions, "events_raw": wh.stg_events,
+              "survey_responses_raw": wh.stg_surveys, "experiment_assignments_raw": wh.stg_experiment_assignments}
+    counts = [landed.agg(F.count(F.lit(1)).alias("landed_rows")).crossJoin(staged[feed].agg(
+        F.count(F.lit(1)).alias("staged_rows"), F.count_if("is_known_user").alias("known_user_rows")))
+        .select(F.lit(feed).alias("feed"), "*") for feed, landed in raw.by_name().items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def upsert_users(current: DataFrame | None, batch_raw: DataFrame,
                  cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Merge a batch of raw user rows into the staging user table.
