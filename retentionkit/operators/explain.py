@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 
 from retentionkit.session import ship_package
 
+#: Most tasks that an explanation is cut into for each core of the cluster.
+TASKS_PER_CORE = 32
+
 
 @dataclass
 class LeafPaths:
@@ -46,15 +49,16 @@ class LeafPaths:
     def expected(self) -> float:
         return float(np.dot(self.value, self.cover))
 
-    def scatter(self, n_features: int) -> np.ndarray:
-        """One-hot [leaves * slots, features] matrix that sums slot values per feature."""
-        cached = getattr(self, "_scatter", None)
-        if cached is None or cached.shape[1] != n_features:
-            flat = self.feature.reshape(-1)
-            cached = np.zeros((flat.size, n_features))
-            cached[np.arange(flat.size), flat] = self.valid.reshape(-1)
-            self._scatter = cached
-        return cached
+    def sum_by_feature(self, slots: np.ndarray, n_features: int) -> np.ndarray:
+        """Sums [features, rows] of the [leaves * slots, rows] values of each feature."""
+        out = np.zeros((n_features, slots.shape[1]))
+        used = np.flatnonzero(self.valid)
+        if len(used):
+            feature = self.feature.reshape(-1)[used]
+            order = np.argsort(feature, kind="stable")
+            found, first = np.unique(feature[order], return_index=True)
+            out[found] = np.add.reduceat(slots[used[order]], first, axis=0)
+        return out
 
 
 def _leaf_paths(nodes: dict[int, dict]) -> LeafPaths:
@@ -194,7 +198,7 @@ def tree_shap(paths: LeafPaths, X: np.ndarray) -> np.ndarray:
     p_off = off @ weighted                                               # [L, M, R]
     phi = p_off + one * (on @ weighted - p_off)
     n_leaves, n_slots, n_rows = phi.shape
-    return (paths.scatter(X.shape[1]).T @ phi.reshape(n_leaves * n_slots, n_rows)).T
+    return paths.sum_by_feature(phi.reshape(n_leaves * n_slots, n_rows), X.shape[1]).T
 
 
 def forest_shap(forest: Sequence[LeafPaths], X: np.ndarray) -> tuple[np.ndarray, float]:
@@ -222,10 +226,9 @@ def shap_values(data: DataFrame, forest: Sequence[LeafPaths], names: Sequence[st
     """Long table of (user_id, feature, feature_value, shap_value, base_value).
 
     ``data`` holds ``user_id`` and an array column of encoded feature values. The cost
-    per row is fixed by the forest, so rows are spread evenly over enough tasks to keep
-    every core busy (at least the default parallelism, and one task per
-    ``rows_per_task`` rows); each task explains its rows in Arrow batches of at most
-    ``batch_rows`` rows.
+    per row is fixed by the forest, so rows are spread evenly: one task per
+    ``rows_per_task`` rows, but at least one and at most ``TASKS_PER_CORE`` for every core.
+    Each task explains its rows in Arrow batches of at most ``batch_rows`` rows.
     """
     names = list(names)
     spark = data.sparkSession
@@ -256,7 +259,8 @@ def shap_values(data: DataFrame, forest: Sequence[LeafPaths], names: Sequence[st
     schema = ("user_id string, feature string, feature_value double, shap_value double, "
               "base_value double")
     rows = data.count()
-    tasks = max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task), 1)
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    tasks = max(cores, min(-(-rows // rows_per_task), TASKS_PER_CORE * cores))
     spread = data.select("user_id", features_col).repartition(tasks)
     return spread.mapInPandas(explain, schema)
 
