@@ -15,6 +15,9 @@ from retentionkit.sources.feeds import read_feed_parquet
 from retentionkit.sources.store import TableStore
 from retentionkit.streaming import events as S
 
+#: New files that one batch takes at most, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
 
 def staged_users(spark: SparkSession, folder: str) -> DataFrame:
     """Staging users built once and written, for the stream-static join."""
@@ -27,7 +30,7 @@ def _output(spark: SparkSession, output: str | None, purpose: str) -> S.StreamOu
 
 
 def fact_stream(spark: SparkSession, folder: str, users: DataFrame,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     return S.staged_event_stream(S.read_event_stream(spark, folder,
                                                      max_files_per_trigger=max_files_per_trigger), users)
 
