@@ -7,7 +7,7 @@ and remembers the result up to a bound on memory.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
@@ -17,9 +17,9 @@ ENCODE_AT_ONCE = 8192
 
 
 class ChunkEncoder:
-    """Joins remembered chunk encodings. ``encode`` turns distinct chunks into lists of ids."""
+    """Joins remembered chunk encodings. ``encode`` turns distinct chunks into their ids."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]], dtype: str,
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[Sequence[int]]], dtype: str,
                  max_chunks: int = 800_000):
         self._encode, self._dtype, self._max_chunks = encode, np.dtype(dtype), max_chunks
         self._known: dict[bytes, bytes] = {}
@@ -35,6 +35,6 @@ class ChunkEncoder:
         for start in range(0, len(missing), ENCODE_AT_ONCE):
             part = missing[start:start + ENCODE_AT_ONCE]
             for chunk, ids in zip(part, self._encode(part), strict=True):
-                self._known[chunk] = np.array(ids, self._dtype).tobytes()
+                self._known[chunk] = np.asarray(ids, self._dtype).tobytes()
         known = self._known.__getitem__
         return [np.frombuffer(b"".join(map(known, chunks)), self._dtype) for chunks in texts]

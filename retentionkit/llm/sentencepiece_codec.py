@@ -27,6 +27,9 @@ MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 #: Values in the model file: kinds of pieces, and the two supported algorithms.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
+#: Chunks are encoded this many to a text, with a character between them that no longer piece contains.
+JOINED_CHUNKS = 256
+SEPARATOR = "\x01"
 
 
 class Model(NamedTuple):
@@ -130,10 +133,34 @@ class Codec:
                        for p, _, kind in model.pieces]
         self._lone_space = [self._tokenizer.token_to_id(MARKER)]
         self._prefix = model.add_prefix
+        # The separator must keep an id of its own: as a piece, or else as a byte.
+        joinable = not self._whole and not any(
+            SEPARATOR in piece and piece != SEPARATOR for piece, _, _ in model.pieces)
+        ids = {piece: i for i, (piece, _, _) in enumerate(model.pieces)}
+        byte = ids.get(f"<0x{ord(SEPARATOR):02X}>") if model.byte_fallback else None
+        self._separator = ids.get(SEPARATOR, byte) if joinable else None
         self._encoder = ChunkEncoder(self._encode, "<i4", 400_000)
         self.differing: set[bytes] = set()
 
-    def _encode(self, chunks: list[bytes]) -> Iterator[list[int]]:
+    def _encode(self, chunks: list[bytes]) -> Iterator[np.ndarray | list[int]]:
+        if self._separator is None:
+            yield from self._encode_each(chunks)
+            return
+        groups = [chunks[i:i + JOINED_CHUNKS] for i in range(0, len(chunks), JOINED_CHUNKS)]
+        texts = ["".join(f"{SEPARATOR} {c.decode()}" for c in group) for group in groups]
+        ours = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        theirs = self._reference.encode(texts, num_threads=1)
+        for group, own, reference in zip(groups, ours, theirs, strict=True):
+            ids = np.array(own.ids, np.int32)
+            cuts = np.flatnonzero(ids == self._separator)
+            if len(cuts) != len(group) or own.ids != reference:
+                # A chunk contains the separator, or the encoders differ somewhere.
+                yield from self._encode_each(group)
+                continue
+            ends = [*cuts[1:].tolist(), len(ids)]
+            yield from (ids[cut + 1:end] for cut, end in zip(cuts.tolist(), ends, strict=True))
+
+    def _encode_each(self, chunks: list[bytes]) -> Iterator[list[int]]:
         texts = [c.decode() for c in chunks]
         ours = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         theirs = self._reference.encode(texts, num_threads=1)

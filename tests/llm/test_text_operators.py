@@ -18,7 +18,7 @@ from retentionkit.llm import host_rules, language, lattice_lm, line_crf, persona
 from retentionkit.llm import sentencepiece_codec, token_files
 
 ODD = ["", None, " \t\n", "a", " a", "a ", "a  b", "x\ty  z ", "日本語 テスト", "\x1c a\x1cb", "don't I'LL!",
-       "Ünï é ñ", "🙂 ok", "a\x00b", "12 345", "<s> </s>", "w " * 30000, "same line\nsame line\n" * 40]
+       "Ünï é ñ", "🙂 ok", "a\x00b", "a\x01 b\x01", "12 345", "<s> </s>", "w " * 30000, "same line\nsame line\n" * 40]
 WORD = r"[^\x20\x09-\x0D]+"
 
 
