@@ -14,7 +14,8 @@ from fractions import Fraction
 
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
                                        RandomForestClassificationModel, RandomForestClassifier)
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,19 +31,27 @@ NUMERIC = (
 FILL_ZERO = ("avg_nps_score", "avg_csat_0_to_10", "days_since_last_event")
 FILL_UNKNOWN = ("country", "plan_type")
 LABEL = "churned"
+#: Most categories that an encoding takes; each becomes a feature of both models.
+MAX_CATEGORIES = 10_000
 
 
-def model_inputs(features: DataFrame) -> DataFrame:
+def model_inputs(features: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
     """The label, five categorical and nineteen numeric predictors per user.
 
+    ``drop`` names predictors to leave out, such as those that give the label away
+    (``days_since_last_event`` is half of its definition).
+
     Age gets a missing indicator and 0 in its place; other nullable numerics become 0
     and a NULL country or plan 'unknown'. No row is dropped.
     """
+    unknown = set(drop) - {*CATEGORICAL, *NUMERIC}
+    if unknown:
+        raise ValueError(f"not among the predictors: {sorted(unknown)}")
     cols = [F.col("user_id"), F.col(LABEL).cast("int").alias(LABEL)]
-    for c in CATEGORICAL:
+    for c in (c for c in CATEGORICAL if c not in drop):
         v = F.coalesce(F.col(c), F.lit("unknown")) if c in FILL_UNKNOWN else F.col(c)
         cols.append(v.alias(c))
-    for c in NUMERIC:
+    for c in (c for c in NUMERIC if c not in drop):
         if c == "age":
             v = F.coalesce(F.col("age").cast("double"), F.lit(0.0))
         elif c == "age_missing":
@@ -74,10 +83,10 @@ def split_hash(key: str, seed: int):
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key)))
 
 
-def stratified_split(inputs: DataFrame, test_fraction: float = 0.25, seed: int = 42,
-                     label: str = LABEL, key: str = "user_id",
-                     bucket_rows: int = 10000) -> DataFrame:
-    """Seeded split with exact per-class test counts, the same under any partitioning.
+def mark_test_rows(inputs: DataFrame, test_fraction: float = 0.25, seed: int = 42,
+                   label: str = LABEL, key: str = "user_id",
+                   bucket_rows: int = 10000) -> DataFrame:
+    """Adds ``is_test``: a split with exact counts per class, the same under any partitioning.
 
     Within its class a user's place is the order of ``(seeded hash of the key, key)``;
     the first ``quota`` users of each class are the test users. Rather than ranking
@@ -113,8 +122,16 @@ def stratified_split(inputs: DataFrame, test_fraction: float = 0.25, seed: int =
         .where(F.col("_r") == F.col("_need")) \
         .select(label, F.struct(F.col("_h"), F.col(key)).alias("_limit"))
     placed = F.struct(F.col("_h"), F.col(key))
-    return h.join(F.broadcast(threshold), label, "left").select(
-        key, label, F.coalesce(placed <= F.col("_limit"), F.lit(False)).alias("is_test"))
+    rows = inputs.withColumns({label: F.col(label).cast("int"), "_h": split_hash(key, seed)})
+    return rows.join(F.broadcast(threshold), label, "left").select(
+        *inputs.columns, F.coalesce(placed <= F.col("_limit"), F.lit(False)).alias("is_test"))
+
+
+def stratified_split(inputs: DataFrame, test_fraction: float = 0.25, seed: int = 42,
+                     label: str = LABEL, key: str = "user_id",
+                     bucket_rows: int = 10000) -> DataFrame:
+    """Key, label and ``is_test`` of every user."""
+    return mark_test_rows(inputs.select(key, label), test_fraction, seed, label, key, bucket_rows)
 
 
 @dataclass(frozen=True)
@@ -135,25 +152,47 @@ class Encoding:
         return cols + [F.col(n).cast("double") for n in self.numerics]
 
 
-def fit_encoding(train_inputs: DataFrame) -> Encoding:
+def fit_encoding(train_inputs: DataFrame, max_categories: int = MAX_CATEGORIES) -> Encoding:
     """Distinct categories per column among training users, in code-point order.
 
-    The vocabulary is bounded by the columns' cardinality, not by the number of users.
+    More than ``max_categories`` in all raise an error before they reach the driver: a column
+    then holds free text that needs cleaning or dropping first.
     """
+    columns = [c for c in CATEGORICAL if c in train_inputs.columns]
+    numerics = tuple(c for c in NUMERIC if c in train_inputs.columns)
+    if not columns:
+        return Encoding((), numerics)
     entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
-                        for c in CATEGORICAL])
-    seen = train_inputs.select(F.inline(entries)).where(F.col("value").isNotNull()).distinct().collect()
+                        for c in columns])
+    seen = train_inputs.select(F.inline(entries)).where(F.col("value").isNotNull()).distinct() \
+        .limit(max_categories + 1).collect()
+    if len(seen) > max_categories:
+        raise ValueError(f"more than {max_categories} categories in {', '.join(columns)}")
     cats = []
-    for c in CATEGORICAL:
+    for c in columns:
         values = sorted({r["value"] for r in seen if r["column"] == c},
                         key=lambda s: s.encode("utf-8"))
         cats.append((c, tuple(values)))
-    return Encoding(tuple(cats))
+    return Encoding(tuple(cats), numerics)
 
 
 def design_matrix(inputs: DataFrame, enc: Encoding, out: str = "features") -> DataFrame:
-    """Inputs plus the encoded predictors as one dense vector column."""
-    return inputs.withColumn(out, array_to_vector(F.array(*enc.value_columns())))
+    """Inputs plus the encoded predictors as one vector column, sparse where that is smaller.
+
+    A category that training did not see, or NULL, sets none of its column's features.
+    """
+    columns = [c for c, values in enc.categories if values]
+    places, slots = [f"_{c}_place" for c in columns], [f"_{c}_slots" for c in columns]
+    encoded = inputs
+    for c, values in enc.categories:
+        if values:
+            # What training did not see gets one place more, which the encoder then drops.
+            encoded = StringIndexerModel.from_labels(
+                list(values), inputCol=c, outputCol=f"_{c}_place", handleInvalid="keep").transform(encoded)
+    if columns:
+        encoded = OneHotEncoder(inputCols=places, outputCols=slots).fit(encoded).transform(encoded)
+    assembler = VectorAssembler(inputCols=[*slots, *enc.numerics], outputCol=out)
+    return assembler.transform(encoded).drop(*places, *slots)
 
 
 def encode_features_long(inputs: DataFrame, enc: Encoding) -> DataFrame:

@@ -26,35 +26,39 @@ from retentionkit.sources.store import TableStore
 class ModelingRun:
     def __init__(self, spark: SparkSession, features: DataFrame,
                  cfg: RetentionConfig = DEFAULT_CONFIG, num_trees: int = 200,
-                 max_depth: int = 10):
+                 max_depth: int = 10, drop: tuple[str, ...] = ()):
         self.spark = spark
         self.features = features
         self.cfg = cfg
         self.num_trees = num_trees
         self.max_depth = max_depth
+        self.drop = drop
         self.store = TableStore.fresh(spark, "models")
         self._lock = threading.RLock()
 
     @cached_property
     def inputs(self) -> DataFrame:
-        return self.store.write(modeling.model_inputs(self.features), "models", "model_inputs")
+        return self.store.write(modeling.model_inputs(self.features, self.drop), "models", "model_inputs")
 
     @cached_property
-    def split(self) -> DataFrame:
+    def sides(self) -> DataFrame:
+        """The inputs with their split side, so that no later step joins users to users."""
         return self.store.write(
-            modeling.stratified_split(self.inputs, self.cfg.test_fraction, self.cfg.seed),
-            "models", "split")
+            modeling.mark_test_rows(self.inputs, self.cfg.test_fraction, self.cfg.seed),
+            "models", "sides")
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return self.sides.select("user_id", modeling.LABEL, "is_test")
 
     @cached_property
     def encoding(self) -> modeling.Encoding:
-        train = self.inputs.join(self.split.where(~F.col("is_test")).select("user_id"), "user_id", "left_semi")
-        return modeling.fit_encoding(train)
+        return modeling.fit_encoding(self.sides.where(~F.col("is_test")))
 
     @cached_property
     def design(self) -> DataFrame:
-        """Every user's encoded vector, split side and (for training users) weight."""
-        with_side = self.inputs.join(self.split.select("user_id", "is_test"), "user_id")
-        data = modeling.design_matrix(with_side, self.encoding).select(
+        """Every user's encoded vector and split side."""
+        data = modeling.design_matrix(self.sides, self.encoding).select(
             "user_id", modeling.LABEL, "is_test", "features")
         return self.store.write(data, "models", "design")
 
@@ -65,8 +69,7 @@ class ModelingRun:
 
     @cached_property
     def train(self) -> DataFrame:
-        data = self.design.where(~F.col("is_test")).join(
-            self.weights.select("user_id", "weight"), "user_id")
+        data = modeling.balanced_weights(self.design.where(~F.col("is_test")))
         return self.store.write(data, "models", "train")
 
     @cached_property

@@ -35,6 +35,12 @@ def fact_stream(spark: SparkSession, folder: str, users: DataFrame,
                                                      max_files_per_trigger=max_files_per_trigger), users)
 
 
+def typed_stream(spark: SparkSession, folder: str,
+                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    return S.typed_event_stream(S.read_event_stream(spark, folder,
+                                                    max_files_per_trigger=max_files_per_trigger))
+
+
 def stream_fact_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Arriving events staged and appended to the event fact table."""
     out = _output(spark, output, "stream-fact-events")
@@ -53,30 +59,30 @@ def stream_event_dedup(spark: SparkSession, folder: str, output: str | None = No
 def stream_daily_event_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Events, distinct known users and orphan events per day and event type."""
     out = _output(spark, output, "stream-daily-counts")
-    facts = fact_stream(spark, folder, staged_users(spark, folder))
-    S.run(S.start_changelog(S.daily_event_user_counts(facts), out))
-    return S.daily_counts_table(S.changelog_state(spark, out, "daily"))
+    users = staged_users(spark, folder)
+    S.run(S.start_changelog(S.daily_event_user_counts(typed_stream(spark, folder)), out))
+    return S.daily_counts_table(S.changelog_state(spark, out, "daily"), users)
 
 
 def stream_user_activity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The per-user event rollup, kept current as events arrive."""
     out = _output(spark, output, "stream-user-activity")
-    facts = fact_stream(spark, folder, staged_users(spark, folder))
-    S.run(S.start_changelog(S.user_day_counts(facts), out))
-    return S.user_activity_table(S.changelog_state(spark, out, "user_days"))
+    users = staged_users(spark, folder)
+    S.run(S.start_changelog(S.user_day_counts(typed_stream(spark, folder)), out))
+    return S.user_activity_table(S.changelog_state(spark, out, "user_days"), users)
 
 
 def stream_last_seen(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every user's last activity and whether it lies before the churn cutoff."""
     out = _output(spark, output, "stream-last-seen")
     users = staged_users(spark, folder)
-    S.run(S.start_changelog(S.last_seen(fact_stream(spark, folder, users)), out))
+    S.run(S.start_changelog(S.last_seen(typed_stream(spark, folder)), out))
     return S.last_seen_table(users, S.changelog_state(spark, out, "last_seen"))
 
 
 def stream_orphan_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Events of unknown users per day, the streaming form of the orphan audit."""
     out = _output(spark, output, "stream-orphans")
-    facts = fact_stream(spark, folder, staged_users(spark, folder))
-    S.run(S.start_changelog(S.daily_orphans(facts), out))
-    return S.orphan_monitor_table(S.changelog_state(spark, out, "orphans"))
+    users = staged_users(spark, folder)
+    S.run(S.start_changelog(S.user_day_counts(typed_stream(spark, folder)), out))
+    return S.orphan_monitor_table(S.changelog_state(spark, out, "user_days"), users)

@@ -1,8 +1,9 @@
 """Continuous event processing with Structured Streaming.
 
-Arriving raw events are staged with the same column expressions as the batch build and
-flagged against a staging user table built once (a stream-static join). No watermark is
-set: late rows, however late, still count.
+Arriving raw events are staged with the same column expressions as the batch build. Row
+streams flag them against a staging user table built once (a stream-static join); counting
+streams count every id and look up the users on the counts, so that a user with very many
+events is joined as a few rows. No watermark is set: late rows, however late, still count.
 
 Two sink styles keep restarts exact:
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retentionkit.config import DEFAULT_CONFIG, RetentionConfig
-from retentionkit.operators.relational import flag_known_users, latest_per_key
+from retentionkit.operators.relational import flag_known_users, latest_per_key, restrict_to_users
 from retentionkit.operators.staging import clean_events
 from retentionkit.operators.star import fact_events
 from retentionkit.sources.feeds import feed_schema
@@ -59,6 +60,11 @@ def staged_event_stream(raw_events: DataFrame, users: DataFrame) -> DataFrame:
     return fact_events(flag_known_users(clean_events(raw_events), users))
 
 
+def typed_event_stream(raw_events: DataFrame) -> DataFrame:
+    """Arriving events with typed columns, not yet looked up among the users."""
+    return fact_events(clean_events(raw_events))
+
+
 @dataclass
 class StreamOutput:
     """Where a streaming job keeps its output and progress."""
@@ -118,46 +124,39 @@ def run(query: StreamingQuery) -> None:
 def daily_event_user_counts(facts: DataFrame) -> DataFrame:
     """Rows per (event_date, event_type, user_id) among dated events."""
     return facts.where(F.col("event_date").isNotNull()).groupBy(
-        "event_date", "event_type", "user_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.max(F.col("is_known_user").cast("int")).alias("known"))
+        "event_date", "event_type", "user_id").agg(F.count(F.lit(1)).alias("events"))
 
 
 def user_day_counts(facts: DataFrame) -> DataFrame:
-    """Rows and engagement events per known user and event date (NULL date included)."""
-    return facts.where(F.col("is_known_user")).groupBy("user_id", "event_date").agg(
+    """Rows and engagement events per user id and event date (NULLs are groups of their own)."""
+    return facts.groupBy("user_id", "event_date").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("is_engagement_event").cast("bigint").alias("engagement"))
 
 
 def last_seen(facts: DataFrame) -> DataFrame:
-    """Latest event date per known user."""
-    return facts.where(F.col("is_known_user")).groupBy("user_id").agg(
-        F.max("event_date").alias("last_event_date"))
-
-
-def daily_orphans(facts: DataFrame) -> DataFrame:
-    """Events per event date and unknown user (NULL dates and ids are groups of their own)."""
-    return facts.where(~F.col("is_known_user")).groupBy("event_date", "user_id").agg(
-        F.count(F.lit(1)).alias("events"))
+    """Latest event date per user id."""
+    return facts.groupBy("user_id").agg(F.max("event_date").alias("last_event_date"))
 
 
 # Current tables derived from the change logs.
 
-def daily_counts_table(triples: DataFrame) -> DataFrame:
-    return triples.groupBy("event_date", "event_type").agg(
+def daily_counts_table(triples: DataFrame, users: DataFrame) -> DataFrame:
+    """Events, known users and events of unknown ids per date and event type."""
+    return flag_known_users(triples, users).groupBy("event_date", "event_type").agg(
         F.sum("events").cast("bigint").alias("events"),
-        F.count_if(F.col("known") == 1).alias("known_users"),
-        F.coalesce(F.sum(F.when(F.col("known") == 0, F.col("events"))), F.lit(0)).cast("bigint")
+        F.count_if("is_known_user").alias("known_users"),
+        F.coalesce(F.sum(F.when(~F.col("is_known_user"), F.col("events"))), F.lit(0)).cast("bigint")
         .alias("orphan_events"))
 
 
-def user_activity_table(user_days: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The per-user event rollup rebuilt from per-day counts."""
+def user_activity_table(user_days: DataFrame, users: DataFrame,
+                        cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The event rollup of known users rebuilt from per-day counts."""
     long_start = F.lit(cfg.ref_date - _dt.timedelta(days=cfg.recent_days_long))
     short_start = F.lit(cfg.ref_date - _dt.timedelta(days=cfg.recent_days_short))
     d = F.col("event_date")
-    return user_days.groupBy("user_id").agg(
+    return restrict_to_users(user_days, users).groupBy("user_id").agg(
         F.sum("events").cast("bigint").alias("total_events"),
         F.count(d).alias("active_days"),
         F.sum("engagement").cast("bigint").alias("engagement_events"),
@@ -180,21 +179,21 @@ def last_seen_table(users: DataFrame, seen: DataFrame,
         F.when(F.col("last_event_date") < cutoff, 1).otherwise(0).alias("inactive"))
 
 
-def orphan_monitor_table(daily: DataFrame) -> DataFrame:
+def orphan_monitor_table(user_days: DataFrame, users: DataFrame) -> DataFrame:
     """Per date: events of unknown users, how many different ids, and events without one."""
-    return daily.groupBy("event_date").agg(
+    orphans = flag_known_users(user_days, users).where(~F.col("is_known_user"))
+    return orphans.groupBy("event_date").agg(
         F.sum("events").alias("orphan_events"), F.count("user_id").alias("distinct_ids"),
         F.coalesce(F.sum(F.when(F.col("user_id").isNull(), F.col("events"))), F.lit(0)).cast("long")
         .alias("null_ids"))
 
 
 CHANGELOG_SCHEMAS = {
-    "daily": ("event_date date, event_type string, user_id string, events long, known int",
+    "daily": ("event_date date, event_type string, user_id string, events long",
               ["event_date", "event_type", "user_id"]),
     "user_days": ("user_id string, event_date date, events long, engagement long",
                   ["user_id", "event_date"]),
     "last_seen": ("user_id string, last_event_date date", ["user_id"]),
-    "orphans": ("event_date date, user_id string, events long", ["event_date", "user_id"]),
 }
 
 

@@ -105,3 +105,37 @@ def test_split_equals_brute_force_order(spark, bucket_rows):
         for i, (_, u) in enumerate(ordered):
             want[u] = i < quota[c]
     assert got == want
+
+
+@pytest.fixture
+def predictors(spark):
+    rows = [(f"u{i}", i % 2, ["DE", "FR", None, "a b"][i % 4], "free", float(i)) for i in range(8)]
+    return spark.createDataFrame(rows, "user_id string, churned int, country string, plan_type string, "
+                                       "total_events double")
+
+
+def test_vectors_hold_the_long_form_values(predictors):
+    enc = modeling.fit_encoding(predictors.where("country != 'FR' or country is null"))
+    assert enc.names == ["country_DE", "country_a b", "plan_type_free", "total_events"]
+    matrix = modeling.design_matrix(predictors, enc)
+    assert matrix.columns == [*predictors.columns, "features"]
+    long = {(r["user_id"], r["position"]): r["value"] for r in modeling.encode_features_long(predictors, enc).collect()}
+    got = {(r["user_id"], i): x for r in matrix.collect() for i, x in enumerate(r["features"].toArray())}
+    assert got == long and len(got) == 32
+
+
+def test_encoding_refuses_free_text(predictors):
+    assert modeling.fit_encoding(predictors, max_categories=4)
+    with pytest.raises(ValueError, match="more than 3 categories"):
+        modeling.fit_encoding(predictors, max_categories=3)
+
+
+def test_predictors_can_be_left_out(spark):
+    columns = {*modeling.CATEGORICAL, *modeling.NUMERIC} - {"age_missing"}
+    text = {*modeling.CATEGORICAL}
+    features = spark.createDataFrame([], "user_id string, churned int, " + ", ".join(
+        f"{c} {'string' if c in text else 'double'}" for c in sorted(columns)))
+    kept = modeling.model_inputs(features, drop=("days_since_last_event", "country")).columns
+    assert set(modeling.model_inputs(features).columns) - set(kept) == {"days_since_last_event", "country"}
+    with pytest.raises(ValueError, match="recency"):
+        modeling.model_inputs(features, drop=("recency",))

@@ -60,8 +60,8 @@ def test_fact_and_dedup_streams_resume(spark):
     assert facts.where("event_id = 'e2'").count() == 2
     dedup = spark.read.parquet(dedup_out.sink)
     assert sorted(r["event_id"] for r in dedup.collect()) == ["e1", "e2", "e3", "e4", "e5"]
-    seen = {r["user_id"]: str(r["last_event_date"])
-            for r in S.changelog_state(spark, seen_out, "last_seen").collect()}
+    last_seen = S.last_seen_table(users, S.changelog_state(spark, seen_out, "last_seen"))
+    seen = {r["user_id"]: str(r["last_event_date"]) for r in last_seen.collect()}
     assert seen == {"u1": "2024-12-30", "u2": "2024-12-29"}
     assert facts.where(F.col("user_id") == "ghost").first()["is_known_user"] is False
 

@@ -53,7 +53,9 @@ def test_weekday_usage(events):
 
 
 def test_orphan_monitor(events):
-    monitor = streaming.orphan_monitor_table(streaming.daily_orphans(events))
+    users = events.where("is_known_user").select("user_id").distinct()
+    arriving = events.drop("is_known_user")
+    monitor = streaming.orphan_monitor_table(streaming.user_day_counts(arriving), users)
     assert monitor.columns == ["event_date", "orphan_events", "distinct_ids", "null_ids"]
     assert rows_of(monitor) == [(None, 1, 1, 0), (D(2024, 12, 29), 3, 2, 1)] or \
         rows_of(monitor) == [(D(2024, 12, 29), 3, 2, 1), (None, 1, 1, 0)]
