@@ -88,11 +88,13 @@ def neighbourhoods(sketches: DataFrame) -> DataFrame:
     """``hub`` and ``node`` of all documents that a near duplicate may link.
 
     ``sketches`` has ``node`` and ``sketch``. For an overlap of 75% a small set has to share
-    75% of its values; of a truncated sketch half is asked for, five standard errors less.
+    75% of its values with the other set, but the other's sketch may be truncated and lack some
+    of them. So no more than half a sketch is asked for, over four standard errors less than
+    near duplicates are expected to share.
     """
     size = F.size("sketch")
     # Values that at least this many documents short of the whole sketch do not share.
-    needed = F.when(size < SKETCH_SIZE, F.ceil(size * SIMILAR_PERCENT / 100)).otherwise(SKETCH_SIZE // 2)
+    needed = F.least(F.ceil(size * SIMILAR_PERCENT / 100), F.lit(SKETCH_SIZE // 2))
     postings = sketches.select("node", (size - needed + 1).alias("looked_up"), size.alias("retained"),
                                F.explode("sketch").alias("value"))
     common = postings.groupBy("value").agg(F.count("*").alias("documents")).filter("documents > 1")

@@ -61,6 +61,18 @@ def test_near_duplicates_match_brute_force(rows_to_docs, near_copies, monkeypatc
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+def test_short_texts_with_longer_copies_match_brute_force(rows_to_docs):
+    """The shorter text's sketch is its whole set, the longer one's is cut."""
+    rows = []
+    for short in range(60, 64):
+        for long in range(78, 85):
+            for _ in range(5):
+                words = [f"w{len(rows)}x{i}" for i in range(long + 4)]
+                rows += [(len(rows), " ".join(words[:short + 4])), (len(rows) + 1, " ".join(words))]
+    got = near_duplicates.find_near_duplicates(rows_to_docs(rows)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_force_groups(rows)
+
+
 def test_near_duplicates_of_odd_tables(rows_to_docs):
     assert near_duplicates.find_near_duplicates(rows_to_docs([]).limit(0)).count() == 0
     got = near_duplicates.find_near_duplicates(rows_to_docs([(None, "a b"), (3, "a b"), (3, "a b"), (2, "A b")]))
