@@ -33,6 +33,12 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 LOOSE_EMAIL = (r"[A-Za-z0-9._%+-]{1,64} ?[\[(]? ?(?:at|AT|@) ?[\])]? ?[A-Za-z0-9-]{1,63}"
                r"(?: ?[\[(](?:dot|DOT|\.)[\])] ?| dot )[A-Za-z]{2,24}")
 LOOSE_NUMBER = r"(?<![0-9A-Za-z.])[(]?[0-9][0-9 ()./-]{5,40}[0-9](?![0-9A-Za-z])"
+#: Single numbers in their usual groupings, which a run of numbers side by side may hold.
+SINGLE_NUMBERS = [rf"(?<![0-9A-Za-z.-]){form}(?![0-9A-Za-z]|[.-][0-9])" for form in (
+    r"(?<!\b00[0-9]{1,3} )(?:[(][0-9]{3}[)] ?|[0-9]{3}[ ./-])[0-9]{3}[ .-][0-9]{4}",
+    r"0[0-9]{1,4}(?:[ /.-][0-9]{5,8}|[ /.-][0-9]{3,4}[ .-][0-9]{3,4}|(?:[ /.-][0-9]{2}){3,4}|(?: [0-9]{3}){2} [0-9]{4})",
+    r"[0-9]{4}(?:(?:[ ./-][0-9]{4}){3}|[ ./-][0-9]{6}[ ./-][0-9]{5})",
+    r"[0-9]{9,19}")]
 CONTEXT_CHARACTERS = 24
 #: Share of accepted proposals that must be right among the examples set aside.
 PRECISION = 0.99
@@ -43,6 +49,8 @@ EXAMPLES = [
     ("phone", 1, "tel. 0## #### ####"), ("phone", 1, "mobile: 07### ######"),
     ("phone", 1, "my cell is ### ### ####"), ("phone", 1, "fax 0#/## ## ## ##"),
     ("phone", 1, "phone: 00## ### ### ####"), ("phone", 1, "text (###)###-####"),
+    ("phone", 1, "then ###-###-####"), ("phone", 1, "and (###) ###-####"),
+    ("phone", 0, "call on ####-##-##"), ("phone", 0, "text of ##/##/####"),
     ("phone", 0, "order ########"), ("phone", 0, "on ####-##-## we met"),
     ("phone", 0, "from ## / ## / #### on"), ("phone", 0, "isbn ###-#-###-#####-#"),
     ("phone", 0, "invoice no. ####-####"), ("phone", 0, "population ### ### ###"),
@@ -73,7 +81,7 @@ FEATURES = {
     "dots": lambda body, before: F.length(F.regexp_replace(body, "[^.]", "")),
     "date": lambda body, before: body.rlike(
         r"^(?:[12][0-9]{3} ?[-/.] ?[0-9]{1,2} ?[-/.]|[0-9]{1,2} ?[-/.] ?[0-9]{1,2} ?[-/.] ?[0-9]{4}$)").cast("int"),
-    "phone_word": lambda body, before: before.rlike(r"(?i)\b(?:phone|tel|call|mobile|cell|fax|text)\b").cast("int"),
+    "phone_word": lambda body, before: before.rlike(r"(?i)\b(?:phone|tel|call|mobile|cell|fax|text)\b|[+]0").cast("int"),
     "card_word": lambda body, before: before.rlike(r"(?i)\b(?:card|visa|mastercard|amex|credit)\b").cast("int"),
     "mail_word": lambda body, before: before.rlike(r"(?i)\b(?:e-?mail|mail|write|contact)\b").cast("int"),
     "label_word": lambda body, before: before.rlike(
@@ -148,12 +156,30 @@ def strict_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def _proposals(text: Column) -> Column:
-    """Spans of the loose patterns with their kind and the features of ``FEATURES``."""
+def _number_spans(text: Column, runs: Column, strict: Column) -> Column:
+    """Runs of digits, the single numbers in them, and what strict spans leave of them."""
+    def rest(run: Column) -> Column:
+        left = F.aggregate(F.filter(strict, lambda s: _overlap(run, s)), run["body"], lambda body, s: F.concat(
+            F.substr(body, F.lit(1), F.greatest(s["start"] - run["start"], F.lit(0))),
+            F.repeat(F.lit("x"), F.least(s["end"], run["end"]) - F.greatest(s["start"], run["start"])),
+            F.substr(body, F.least(s["end"], run["end"]) - run["start"] + 1)))
+        return F.transform(find_spans(left, LOOSE_NUMBER), lambda s: F.struct(
+            (s["start"] + run["start"]).alias("start"), (s["end"] + run["start"]).alias("end"), s["body"].alias("body")))
+
+    cut = F.filter(runs, lambda run: F.exists(strict, lambda s: _overlap(run, s)))
+    singles = [F.when(F.size(runs) > 0, find_spans(text, form)).otherwise(F.slice(runs, 1, 0))
+               for form in SINGLE_NUMBERS]
+    return F.array_distinct(F.concat(runs, *singles, F.flatten(F.transform(cut, rest))))
+
+
+def _proposals(text: Column, numbers: Column) -> Column:
+    """Loose addresses and ``numbers`` with their kind and the features of ``FEATURES``."""
     def propose(spans: Column, *kinds: str) -> Column:
         def described(span: Column) -> Column:
-            first = F.greatest(span["start"] - CONTEXT_CHARACTERS, F.lit(0))
-            before = F.substr(text, first + 1, span["start"] - first)
+            first = F.greatest(span["start"] - 4 * CONTEXT_CHARACTERS, F.lit(0))
+            # A number counts as one digit, so that the words before a list hold for all of it.
+            before = F.right(F.regexp_replace(F.substr(text, first + 1, span["start"] - first),
+                                              "[0-9][0-9 ()./-]*[0-9]", "0"), F.lit(CONTEXT_CHARACTERS))
             values = [measure(span["body"], before).cast("double") for measure in FEATURES.values()]
             return F.array(*(F.struct(
                 span["start"].alias("start"), span["end"].alias("end"), F.lit(kind).alias("kind"),
@@ -161,19 +187,44 @@ def _proposals(text: Column) -> Column:
         return F.flatten(F.transform(spans, described))
 
     return F.concat(propose(find_spans(text, LOOSE_EMAIL, ("dot", "DOT", "(.)", "[.]")), "email"),
-                    propose(find_spans(text, LOOSE_NUMBER), "card", "phone"))
+                    propose(numbers, "card", "phone"))
+
+
+def _forms() -> list[tuple[str, float, str, list[int]]]:
+    """The examples, and those of numbers with a second one beside; last, where right spans start and end."""
+    forms = []
+    for kind, label, text in EXAMPLES:
+        number = re.search(r"[(]?[0-9#][0-9# ()./-]*#", text)
+        if kind == "email" or not label:
+            forms.append((kind, float(label), text, []))
+            continue
+        start, end = number.span()
+        forms.append((kind, 1.0, text, [start, end]))
+        forms += [(kind, 1.0, text[:end] + gap + number[0], [start, end, end + len(gap), 2 * end - start + len(gap)])
+                  for gap in (" ", " / ")]
+    return forms
 
 
 def _examples(spark: SparkSession) -> DataFrame:
-    """Each example ``COPIES`` times with other digits, as proposals with features and label."""
-    rows = F.array(*(F.struct(F.lit(k).alias("kind"), F.lit(float(label)).alias("label"),
-                              F.lit(text).alias("form")) for k, label, text in EXAMPLES))
+    """Each example ``COPIES`` times with other digits, as proposals with features and label.
+
+    Of personal numbers only the whole number is right, under its own kind: neither a part nor
+    two in one.
+    """
+    rows = F.array(*(F.struct(F.lit(k).alias("kind"), F.lit(label).alias("label"), F.lit(text).alias("form"),
+                              F.array(*map(F.lit, places)).cast("array<int>").alias("places"))
+                     for k, label, text, places in _forms()))
     forms = spark.range(COPIES, numPartitions=1).select("id", F.inline(rows))
     filled = F.expr("""array_join(transform(sequence(1, length(form)), i -> if(substr(form, i, 1) = '#',
         cast(pmod(xxhash64(form, id, i), 10) as string), substr(form, i, 1))), '')""")
-    found = forms.withColumn("text", filled).select("id", "label", F.col("kind").alias("meant"),
-                                                    F.inline(_proposals(F.col("text"))))
-    return found.filter("kind = meant")
+    texts = forms.withColumn("text", filled).withColumn("runs", find_spans(F.col("text"), LOOSE_NUMBER))
+    numbers = _number_spans(F.col("text"), F.col("runs"), F.slice("runs", 1, 0))
+    found = texts.select("id", "label", "places", F.col("kind").alias("meant"),
+                         F.inline(_proposals(F.col("text"), numbers)))
+    place = F.array_position("places", F.col("start"))
+    whole = (F.size("places") == 0) | ((place > 0) & (F.get("places", place.cast("int")) == F.col("end")))
+    right = whole & (F.col("kind") == F.col("meant"))
+    return found.filter("kind = meant or label = 1").withColumn("label", F.when(right, F.col("label")).otherwise(0.0))
 
 
 def train_detector(spark: SparkSession) -> Detector:
@@ -215,11 +266,11 @@ def _overlap(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
-def _accepted(detector: Detector, text: Column, strict: Column) -> Column:
+def _accepted(detector: Detector, text: Column, numbers: Column, strict: Column) -> Column:
     """Proposals above their kind's threshold that overlap no strict span."""
     limits = F.create_map(*(F.lit(x) for pair in detector.thresholds.items() for x in pair))
     names = F.array(*map(F.lit, KINDS))
-    scored = F.transform(_proposals(text), lambda p: F.struct(
+    scored = F.transform(_proposals(text, numbers), lambda p: F.struct(
         p["start"].alias("start"), F.array_position(names, p["kind"]).cast("int").alias("kind"),
         p["end"].alias("end"), personal_score(detector, p["features"]).alias("score"),
         F.element_at(limits, p["kind"]).alias("limit")))
@@ -228,10 +279,12 @@ def _accepted(detector: Detector, text: Column, strict: Column) -> Column:
 
 
 def _best(found: Column) -> Column:
-    """Of overlapping proposals the one with the highest score."""
+    """Of overlapping proposals the one with the highest score; of equal ones the longest."""
     def better(p: Column, q: Column) -> Column:
-        return _overlap(p, q) & ((q["score"] > p["score"]) | (
-            (q["score"] == p["score"]) & (q["kind"] < p["kind"])))
+        def rank(x: Column) -> Column:
+            return F.struct(x["score"], -x["kind"], x["end"] - x["start"], -x["start"])
+
+        return _overlap(p, q) & (rank(q) > rank(p))
 
     return _of_kind(F.filter(found, lambda p: ~F.exists(found, lambda q: better(p, q))))
 
@@ -264,8 +317,10 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     for number, kind in enumerate(KINDS, 1):
         out = out.withColumn(f"_{kind}", _of_kind(found[kind], number))
     out = out.withColumn("_strict", F.concat(*(F.col(f"_{kind}") for kind in KINDS)))
-    out = out.withColumn("_more", _accepted(detector, text, F.col("_strict")))
+    out = out.withColumn("_runs", find_spans(text, LOOSE_NUMBER))
+    out = out.withColumn("_numbers", _number_spans(text, F.col("_runs"), F.col("_strict")))
+    out = out.withColumn("_more", _accepted(detector, text, F.col("_numbers"), F.col("_strict")))
     out = out.withColumns({f"n_{kind}": F.size(f"_{kind}").cast("long") for kind in KINDS} | {
         "strict_spans": _listed(F.col("_strict")),
         "spans": _listed(F.concat(F.col("_strict"), _best(F.col("_more"))))})
-    return out.drop("_strict", "_more", *(f"_{kind}" for kind in KINDS))
+    return out.drop("_strict", "_runs", "_numbers", "_more", *(f"_{kind}" for kind in KINDS))

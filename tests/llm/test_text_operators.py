@@ -82,6 +82,19 @@ def test_strict_personal_data_spans(rows_to_docs):
     assert added == {extra[0]: "phone:11:25", extra[1]: "card:5:24"}
 
 
+def test_numbers_side_by_side_are_found_one_by_one(rows_to_docs):
+    """Made-up numbers, in lists and beside dates, addresses and standard forms."""
+    expected = {
+        "call 555-123-4567 555-987-6543": ["555-123-4567", "555-987-6543"],
+        "phone 2024-01-02 (437) 555-0689": ["(437) 555-0689"],
+        "+1 555 123 4567 / 555 987 6543": ["+1 555 123 4567", "555 987 6543"],
+        "10.0.0.1 555-123-4567": ["10.0.0.1", "555-123-4567"],
+        "visa 4111/1111/1111/1111 5500/0000/0000/0004": ["4111/1111/1111/1111", "5500/0000/0000/0004"]}
+    rows = personal_data.find_personal_data(rows_to_docs(list(enumerate(expected)))).collect()
+    places = {r["text"]: [tuple(map(int, s.split(":")[1:])) for s in r["spans"].split(",") if s] for r in rows}
+    assert {text: [text[a:b] for a, b in found] for text, found in places.items()} == expected
+
+
 def test_character_models_are_distributions():
     models = language.CharacterModels({
         "a": Counter({"   a": 3, "  ab": 2, "  ba": 1, " aba": 1, "abab": 4, "baba": 2}),
