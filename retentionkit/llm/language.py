@@ -27,6 +27,8 @@ ORDER = 4
 #: Labelled documents per language that the counts, and the calibration, are taken from.
 TRAIN_DOCUMENTS = 1500
 CALIBRATION_DOCUMENTS = 300
+#: Languages with fewer labelled documents set none aside: all of them are counted.
+FEWEST_TO_DIVIDE = 12
 #: Share of calibration documents that rejection may cost.
 REJECTED_SHARE = 0.001
 UNDETERMINED = "und"
@@ -227,7 +229,8 @@ def fit(labelled: DataFrame) -> LanguageIdentifier:
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, wanted / n))))
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003 / F.element_at(shares, F.col("lang"))
     sample = real.withColumn("draw", draw).filter("draw < 1")
-    split = TRAIN_DOCUMENTS / wanted
+    split = F.element_at(F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (
+        lang, TRAIN_DOCUMENTS / wanted if n >= FEWEST_TO_DIVIDE else 1.0))), F.col("lang"))
     counts: dict[str, Counter] = defaultdict(Counter)
     grams = sample.filter(F.col("draw") < split).select("text", "lang").mapInArrow(
         _count_grams, "lang string, gram string, count long")

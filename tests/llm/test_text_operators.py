@@ -118,6 +118,12 @@ def test_languages_are_told_apart(spark):
         "xx": 80, "yy": 81, "und": 2}
 
 
+def test_languages_with_one_document_are_learnt(spark):
+    rows = [(i, f"lorem ipsum {chr(97 + i) * 3}", f"l{i:02}") for i in range(24)]
+    labelled = spark.createDataFrame(rows, "id long, text string, lang string")
+    assert language.fit(labelled).models.languages == [lang for _, _, lang in rows]
+
+
 def test_lattice_sums_over_all_cuts():
     pieces = [(p, 0.0, 1) for p in ("▁", "a", "b", "▁a", "ab", "▁ab")]
     lattice = lattice_lm.Lattice(pieces, np.array([5, 3, 2, 4, 1, 2.0]), 3)
