@@ -12,13 +12,12 @@ from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentionkit.session import run_folder
+from retentionkit.session import run_folder, session_settings
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -39,25 +38,13 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def update_state(spark: SparkSession, landed: str, state: str) -> DataFrame:
     """Feed newly landed digests to the state and return all of it, one row per digest."""
     runs = f"{landed}/*"
     arriving = spark.readStream.schema(spark.read.parquet(runs).schema).parquet(runs)
     groups = arriving.groupBy("digest").agg(
         F.max(F.struct("id", "stored_in")).alias("keep"), F.count("*").alias("group_size"))
-    with _settings(spark, STATE_SETTINGS):
+    with session_settings(spark, STATE_SETTINGS):
         query = (groups.writeStream.outputMode("update").format("noop")
                  .option("checkpointLocation", state).trigger(availableNow=True).start())
         query.awaitTermination()

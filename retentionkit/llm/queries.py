@@ -1,7 +1,7 @@
 """The corpus jobs: each reads the tables of a folder and returns its whole result.
 
 ``folder`` holds ``documents.parquet`` (doc_id, text, lang, source) and, for the quality
-classifier, ``labels.parquet`` (doc_id, quality). Tokenizer files come from the folder that
+classifier, ``labels.parquet`` (doc_id, quality); for resampling, ``benchmark.parquet`` (text). Tokenizer files come from the folder that
 the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentionkit.llm import (exact_dedup, host_rules, language, lattice_lm, line_crf, mixing,
-                              near_duplicates, personal_data, sentencepiece_codec, token_files)
+                              near_duplicates, personal_data, sentencepiece_codec, target_resampling, token_alignment,
+                              token_files)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 
@@ -95,3 +97,19 @@ def subword_ids(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for every text, and how many share it."""
     return exact_dedup.ExactDedup(documents(spark, folder)).report().withColumnRenamed("digest", "text_sha256")
+
+
+def target_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's resemblance to the benchmark texts, and the rank of the 5% drawn for it."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return target_resampling.resample(documents(spark, folder), target).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte-level and the SentencePiece tokenizer line up in every document."""
+    found = token_alignment.align_tokenizers(documents(spark, folder), tokenizer_path(BYTE_TOKENIZER),
+                                             tokenizer_path(PIECE_MODEL))
+    return found.documents.select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links",
+        "n_best", "count_sum", "groups_sha256")

@@ -139,7 +139,7 @@ class Codec:
         ids = {piece: i for i, (piece, _, _) in enumerate(model.pieces)}
         byte = ids.get(f"<0x{ord(SEPARATOR):02X}>") if model.byte_fallback else None
         self._separator = ids.get(SEPARATOR, byte) if joinable else None
-        self._encoder = ChunkEncoder(self._encode, "<i4", 400_000)
+        self._encoder = ChunkEncoder(self._encode, "<i4")
         self.differing: set[bytes] = set()
 
     def _encode(self, chunks: list[bytes]) -> Iterator[np.ndarray | list[int]]:
