@@ -24,7 +24,7 @@ class ChunkEncoder:
     """Joins remembered chunk encodings. ``encode`` turns distinct chunks into their ids."""
 
     def __init__(self, encode: Callable[[list], Iterable[Sequence[int]]], dtype: str,
-                 max_bytes: int = 128 << 20):
+                 max_bytes: int = 96 << 20):
         self._encode, self._dtype, self._max_bytes = encode, np.dtype(dtype), max_bytes
         self._known: dict[bytes | str, bytes] = {}
         self._held = 0

@@ -17,13 +17,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retentionkit.llm.columns import unused_name
 from retentionkit.session import run_folder, session_settings
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "96",
+    # Executors let go of the state this long after a run, before later jobs need the memory.
+    "spark.sql.streaming.stateStore.maintenanceInterval": "5s",
     # Reserved log space adds up over many small state partitions.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
@@ -118,22 +121,21 @@ class ExactDedup:
     def unique(self) -> DataFrame:
         """The documents that stay, with all their columns."""
         # Joining on digest and id spreads the copies of one text over all tasks.
-        groups = self.groups.select(F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep"))
-        rows = self.docs.withColumn("_digest", self.digest(self.body))
-        same = rows["_digest"].eqNullSafe(groups["_digest"]) & \
-            rows[self.id_column].eqNullSafe(groups["_keep"])
+        digest, body = unused_name(self.docs, "digest"), unused_name(self.docs, "body")
+        groups = self.groups.select(F.col("digest").alias(digest), F.col("keep_id").alias("_keep"))
+        rows = self.docs.withColumn(digest, self.digest(self.body))
+        once = [digest, self.id_column]
         if self.clashes is None:
-            return rows.join(groups, same, "left_semi").dropDuplicates(
-                ["_digest", self.id_column]).drop("_digest")
-        clashes = self.clashes.select(F.col("digest").alias("_digest"), F.col("body").alias("_body"),
+            return rows.join(groups, same_keys(rows, groups, self.id_column, [digest]), "left_semi") \
+                .dropDuplicates(once).drop(digest)
+        clashes = self.clashes.select(F.col("digest").alias(digest), F.col("body").alias(body),
                                       F.col("keep_id").alias("_keep"))
-        alone = groups.join(clashes, "_digest", "left_anti")
-        bodies = rows.withColumn("_body", self.body)
-        stay = rows.join(alone, same_keys(rows, alone, self.id_column, ["_digest"]), "left_semi")
-        clashing = bodies.join(clashes, same_keys(bodies, clashes, self.id_column,
-                                                  ["_digest", "_body"]), "left_semi")
-        return stay.dropDuplicates(["_digest", self.id_column]).drop("_digest").unionByName(
-            clashing.dropDuplicates(["_digest", "_body", self.id_column]).drop("_digest", "_body"))
+        alone = groups.join(clashes, digest, "left_anti")
+        bodies = rows.withColumn(body, self.body)
+        stay = rows.join(alone, same_keys(rows, alone, self.id_column, [digest]), "left_semi")
+        clashing = bodies.join(clashes, same_keys(bodies, clashes, self.id_column, [digest, body]), "left_semi")
+        return stay.dropDuplicates(once).drop(digest).unionByName(
+            clashing.dropDuplicates([*once, body]).drop(digest, body))
 
 
 def same_keys(rows: DataFrame, groups: DataFrame, id_column: str, keys: list[str]) -> Column:

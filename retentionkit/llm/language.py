@@ -215,16 +215,16 @@ class LanguageIdentifier(NamedTuple):
         return [np.where(blank, -1, best), np.where(blank, 0.0, share), blank | (lowest > self.limit)]
 
 
-def fit(labelled: DataFrame) -> LanguageIdentifier:
+def fit(labelled: DataFrame) -> LanguageIdentifier | None:
     """Learn from ``id``, ``text`` and ``lang``; at most the documented number per language.
 
     Rows without text or language are left out. The sample follows a hash of the id, so it is
-    the same on every run.
+    the same on every run. None when no labelled text has a letter.
     """
     real = labelled.filter("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in real.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled texts to learn languages from")
+        return None
     wanted = TRAIN_DOCUMENTS + CALIBRATION_DOCUMENTS
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, wanted / n))))
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003 / F.element_at(shares, F.col("lang"))
@@ -237,7 +237,7 @@ def fit(labelled: DataFrame) -> LanguageIdentifier:
     for row in grams.groupBy("lang", "gram").agg(F.sum("count").alias("n")).toArrow().to_pylist():
         counts[row["lang"]][row["gram"]] = row["n"]
     if not counts:
-        raise ValueError("no labelled text has a letter")
+        return None
     models = CharacterModels(counts)
     aside = sample.filter(F.col("draw") >= split).select("text", "lang")
     return _calibrate(models, aside)
@@ -272,13 +272,19 @@ def identify_languages(docs: DataFrame, learn: Column, id_column: str = "doc_id"
 
     Learns from the rows that ``learn`` selects and predicts from the text alone. A text that
     is null or has no letter is ``und`` with score 0. ``rejected`` marks texts unlike any of
-    the languages; ``lang_pred`` is still the nearest one. Other columns are ignored.
+    the languages; ``lang_pred`` is still the nearest one. With nothing to learn from, every
+    text is ``und`` and rejected. Other columns are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.col(lang_column).alias("lang"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    shared = spark.sparkContext.broadcast(fit(rows.filter("learn")))
+    learnt = fit(rows.filter("learn"))
+    if learnt is None:
+        return rows.select(F.col("id").alias(id_column), F.col("learn").alias("learnt_from"),
+                           F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(True).alias("rejected"))
+    shared = spark.sparkContext.broadcast(learnt)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = shared.value

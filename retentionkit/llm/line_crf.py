@@ -25,6 +25,10 @@ from retentionkit.session import ship_package
 TRAIN_DOCUMENTS = 3000
 #: Training cuts documents into chains of at most this many lines.
 CHAIN_LINES = 64
+#: Chains that one document gives to learn from, spread evenly over its lines.
+CHAINS_PER_DOCUMENT = 20
+#: Score of every text with a word when there are no labels to learn from.
+UNKNOWN_QUALITY = 0.5
 GOOD_SCORE = 0.3
 
 
@@ -154,14 +158,20 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
             lines = read_lines(part.column("text"))
-            values = np.split(lines.features.astype(np.float64), lines.first[1:])
+            labels, chains = [], []
+            for label, values in zip(part.column("label").to_pylist(), np.split(lines.features, lines.first[1:]),
+                                     strict=True):
+                starts = np.arange(0, len(values), CHAIN_LINES)
+                if len(starts) > CHAINS_PER_DOCUMENT:
+                    starts = starts[np.linspace(0, len(starts) - 1, CHAINS_PER_DOCUMENT).astype(int)]
+                labels += [label] * len(starts)
+                chains += [values[start:start + CHAIN_LINES].astype(np.float64).ravel() for start in starts]
             yield pa.RecordBatch.from_arrays(
-                [part.column("label"), pa.array([v.ravel() for v in values], pa.list_(pa.float64()))],
-                ["label", "features"])
+                [pa.array(labels, pa.int64()), pa.array(chains, pa.list_(pa.float64()))], ["label", "features"])
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> LineField:
-    """Train on documents (``id``, ``text``) whose ``id`` has a ``label`` of 0 or 1."""
+def fit(docs: DataFrame, labels: DataFrame) -> LineField | None:
+    """Train on documents (``id``, ``text``) whose ``id`` has a ``label`` of 0 or 1; None without any."""
     labels = labels.filter("label in (0, 1) and id is not null")
     share = TRAIN_DOCUMENTS / max(1, labels.count())
     sample = labels.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003)
@@ -169,28 +179,31 @@ def fit(docs: DataFrame, labels: DataFrame) -> LineField:
     rows = docs.join(F.broadcast(sample), "id").select("text", F.col("label").cast("long"))
     found = rows.mapInArrow(_measure, "label long, features array<double>").toArrow()
     if not found.num_rows:
-        raise ValueError("no labelled documents to learn quality from")
-    chains, chain_labels = [], []
-    for label, values in zip(found["label"].to_pylist(), found["features"].to_pylist(), strict=True):
-        lines = np.array(values).reshape(-1, 3 * OWN_FEATURES + 1)
-        for start in range(0, len(lines), CHAIN_LINES):
-            chains.append(lines[start:start + CHAIN_LINES])
-            chain_labels.append(label)
-    count = np.array([len(c) for c in chains])
-    return train(np.concatenate(chains), np.repeat(chain_labels, count), np.cumsum(count) - count, count)
+        return None
+    width = 3 * OWN_FEATURES + 1
+    features = found["features"].combine_chunks()
+    count = features.value_lengths().to_numpy() // width
+    return train(features.flatten().to_numpy().reshape(-1, width), np.repeat(found["label"].to_numpy(), count),
+                 np.cumsum(count) - count, count)
 
 
 def classify_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
-                       text_column: str = "text", label_column: str = "quality") -> DataFrame:
-    """``docs`` with ``quality_score`` from 0 to 1 added.
+                       text_column: str = "text", label_column: str = "quality",
+                       score_column: str = "quality_score") -> DataFrame:
+    """``docs`` with a quality score from 0 to 1 added as ``score_column``.
 
     ``labels`` has the id and label of the documents to learn from. A null or blank text scores
-    0. Rows that repeat are scored each; null or other labels are not learnt from.
+    0. Rows that repeat are scored each; null or other labels are not learnt from. With nothing
+    to learn from, all other texts score ``UNKNOWN_QUALITY``.
     """
     ship_package(docs.sparkSession)
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return docs.withColumn("quality_score", quality_function(docs, fit(texts, known))(F.col(text_column)))
+    field = fit(texts, known)
+    if field is None:
+        has_word = F.coalesce(F.col(text_column).rlike("[^\\x20\\x09-\\x0D]"), F.lit(False))
+        return docs.withColumn(score_column, F.when(has_word, UNKNOWN_QUALITY).otherwise(0.0))
+    return docs.withColumn(score_column, quality_function(docs, field)(F.col(text_column)))
 
 
 def quality_function(docs: DataFrame, field: LineField):

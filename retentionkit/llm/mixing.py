@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retentionkit.llm.columns import unused_name
 from retentionkit.session import shared_dir
 from retentionkit.sources.store import TableStore
 
@@ -191,5 +192,6 @@ def repeat_documents(docs: DataFrame, mixed: DataFrame, id_column: str = "doc_id
         F.col(id_column).alias("_id"), F.col("source").alias("_source")).agg(
         F.max("copies").alias("_copies"))
     same = docs[id_column].eqNullSafe(copies["_id"]) & docs[source_column].eqNullSafe(copies["_source"])
-    times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))
-    return docs.join(copies, same).withColumn("_copy", times).select(*docs.columns)
+    times = F.explode(F.sequence(F.lit(1).cast("long"), copies["_copies"]))
+    copy = unused_name(docs, "copy")
+    return docs.join(copies, same).select(*(docs[c] for c in docs.columns), times.alias(copy)).drop(copy)

@@ -19,6 +19,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retentionkit.llm.columns import unused_name
+
 KINDS = ["email", "ip", "card", "phone"]
 
 # Possessive repeats and the look-behinds change no match; they keep long runs linear.
@@ -56,6 +58,10 @@ EXAMPLES = [
     ("phone", 0, "invoice no. ####-####"), ("phone", 0, "population ### ### ###"),
     ("phone", 0, "pages ###-### and"), ("phone", 0, "the number ############ was"),
     ("phone", 0, "in ####-#### they"), ("phone", 0, "ratio ##.##/##.## of"),
+    ("phone", 0, "20##-##-## ##:##:## start"), ("phone", 0, "at 20##-##-## ##:##"),
+    ("phone", 0, "##/##/20## ##:##"), ("phone", 0, "on 1#.##.20## ##:## we"), ("phone", 0, "##.#### #.####"),
+    ("phone", 0, "near ##.##### ###.#####"), ("phone", 0, "##.#### ##.#### is"), ("phone", 0, "###-## ###-##"),
+    ("phone", 0, "won ##-## ##-## ##-##"), ("phone", 0, "20##/##/## ##.##"), ("phone", 0, "20## 20## 20##"),
     ("phone", 0, "it is ################ then"), ("phone", 0, "id ### ### ####"),
     ("card", 1, "credit card ####/####/####/####"), ("card", 1, "visa ####.####.####.####"),
     ("card", 1, "card number: #### #### #### ####"), ("card", 1, "my mastercard ################"),
@@ -80,7 +86,9 @@ FEATURES = {
     "slashes": lambda body, before: F.length(F.regexp_replace(body, "[^/]", "")),
     "dots": lambda body, before: F.length(F.regexp_replace(body, "[^.]", "")),
     "date": lambda body, before: body.rlike(
-        r"^(?:[12][0-9]{3} ?[-/.] ?[0-9]{1,2} ?[-/.]|[0-9]{1,2} ?[-/.] ?[0-9]{1,2} ?[-/.] ?[0-9]{4}$)").cast("int"),
+        r"^(?:[12][0-9]{3} ?[-/.] ?[0-9]{1,2} ?[-/.]|[0-9]{1,2} ?[-/.] ?[0-9]{1,2} ?[-/.] ?[12][0-9]{3}(?![0-9]))").cast("int"),
+    "decimals": lambda body, before: body.rlike(r"^[0-9]{1,3}\.[0-9]{2,} +-?[0-9]{1,3}\.[0-9]{2,}$").cast("int"),
+    "short_pairs": lambda body, before: body.rlike(r"^[0-9]{1,3}-[0-9]{1,3}(?: [0-9]{1,3}-[0-9]{1,3})+$").cast("int"),
     "phone_word": lambda body, before: before.rlike(r"(?i)\b(?:phone|tel|call|mobile|cell|fax|text)\b|[+]0").cast("int"),
     "card_word": lambda body, before: before.rlike(r"(?i)\b(?:card|visa|mastercard|amex|credit)\b").cast("int"),
     "mail_word": lambda body, before: before.rlike(r"(?i)\b(?:e-?mail|mail|write|contact)\b").cast("int"),
@@ -313,14 +321,16 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     detector = train_detector(docs.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
     found = strict_spans(text)
+    own = {name: unused_name(docs, f"_{name}") for name in (*KINDS, "strict", "runs", "numbers", "more")}
     out = docs
     for number, kind in enumerate(KINDS, 1):
-        out = out.withColumn(f"_{kind}", _of_kind(found[kind], number))
-    out = out.withColumn("_strict", F.concat(*(F.col(f"_{kind}") for kind in KINDS)))
-    out = out.withColumn("_runs", find_spans(text, LOOSE_NUMBER))
-    out = out.withColumn("_numbers", _number_spans(text, F.col("_runs"), F.col("_strict")))
-    out = out.withColumn("_more", _accepted(detector, text, F.col("_numbers"), F.col("_strict")))
-    out = out.withColumns({f"n_{kind}": F.size(f"_{kind}").cast("long") for kind in KINDS} | {
-        "strict_spans": _listed(F.col("_strict")),
-        "spans": _listed(F.concat(F.col("_strict"), _best(F.col("_more"))))})
-    return out.drop("_strict", "_runs", "_numbers", "_more", *(f"_{kind}" for kind in KINDS))
+        out = out.withColumn(own[kind], _of_kind(found[kind], number))
+    strict, runs, numbers, more = (F.col(own[name]) for name in ("strict", "runs", "numbers", "more"))
+    out = out.withColumn(own["strict"], F.concat(*(F.col(own[kind]) for kind in KINDS)))
+    out = out.withColumn(own["runs"], find_spans(text, LOOSE_NUMBER))
+    out = out.withColumn(own["numbers"], _number_spans(text, runs, strict))
+    out = out.withColumn(own["more"], _accepted(detector, text, numbers, strict))
+    # The text may stand in a column that the results replace, so they come last, all at once.
+    out = out.withColumns({f"n_{kind}": F.size(own[kind]).cast("long") for kind in KINDS} | {
+        "strict_spans": _listed(strict), "spans": _listed(F.concat(strict, _best(more)))})
+    return out.drop(*own.values())

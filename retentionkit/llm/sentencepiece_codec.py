@@ -120,7 +120,7 @@ def _merges(model: Model, ids: dict[str, int]) -> list[tuple[str, str]]:
 class Codec:
     """Encodes and decodes texts; remembers chunks on which SentencePiece disagrees."""
 
-    def __init__(self, data: bytes):
+    def __init__(self, data: bytes, remembered_bytes: int = 96 << 20):
         import sentencepiece
 
         model = parse_model(data)
@@ -139,7 +139,7 @@ class Codec:
         ids = {piece: i for i, (piece, _, _) in enumerate(model.pieces)}
         byte = ids.get(f"<0x{ord(SEPARATOR):02X}>") if model.byte_fallback else None
         self._separator = ids.get(SEPARATOR, byte) if joinable else None
-        self._encoder = ChunkEncoder(self._encode, "<i4")
+        self._encoder = ChunkEncoder(self._encode, "<i4", remembered_bytes)
         self.differing: set[bytes] = set()
 
     def _encode(self, chunks: list[bytes]) -> Iterator[np.ndarray | list[int]]:

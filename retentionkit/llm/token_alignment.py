@@ -42,6 +42,9 @@ RADICES = 16
 MERGED_RUNS = 16
 #: Compressed records that one task of the last pass reads; larger parts are split by document.
 GROUP_BYTES = 32 << 20
+#: Text aligned at once, and encoded chunks remembered by each side; a worker holds both sides.
+SLICE_BYTES = 1 << 20
+REMEMBERED_BYTES = 40 << 20
 #: Characters that the byte-level tokenizer takes for white space.
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: A word with the space before it, or white space up to that space: no token crosses their edges.
@@ -91,14 +94,14 @@ def byte_level_side(definition: str) -> Side:
     for token, i in tokenizer.get_vocab().items():
         token_bytes[i] = bytes(characters[c] for c in token)
     encoder = ChunkEncoder(lambda chunks: (found.ids for found in tokenizer.encode_batch_fast(
-        chunks, add_special_tokens=False)), "<i4")
+        chunks, add_special_tokens=False)), "<i4", REMEMBERED_BYTES)
     return Side(lambda texts: encoder.ids([CHUNK.findall(" " + text) for text in texts]), token_bytes)
 
 
 @lru_cache(maxsize=1)
 def piece_side(model: bytes) -> Side:
     """A SentencePiece model, which puts a space before a text itself."""
-    codec = Codec(model)
+    codec = Codec(model, REMEMBERED_BYTES)
     token_bytes = [bytes([int(piece[3:5], 16)]) if kind == BYTE else piece.replace(MARKER, " ").encode()
                    for piece, _, kind in parse_model(model).pieces]
     return Side(lambda texts: codec.encode([codec.chunks(text.encode()) for text in texts]), token_bytes)
@@ -284,7 +287,7 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_model_file: st
         sides = byte_level_side(shipped.value[0]), piece_side(shipped.value[1])
         for batch in batches:
             types = ENCODED | {"id": batch.schema.field("id").type}
-            for part in text_slices(batch):
+            for part in text_slices(batch, slice_bytes=SLICE_BYTES):
                 linked = LinkedTexts(*sides, [t or "" for t in part.column("text").to_pylist()])
                 rows_read = part.column("row")
                 yield _record_batch({"row": rows_read, "id": part.column("id"), **linked.per_text(),

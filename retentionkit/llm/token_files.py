@@ -65,7 +65,7 @@ def word_encoder(definition: str) -> tuple[ChunkEncoder, Callable[[bytes], list[
         folded = text.lower() if direct else text
         return (text if any(token in folded for token in special) else folded).split()
 
-    return ChunkEncoder(encode, _id_type(tokenizer.get_vocab_size())), split
+    return ChunkEncoder(encode, _id_type(tokenizer.get_vocab_size()), 176 << 20), split
 
 
 def _id_type(vocabulary: int) -> str:
