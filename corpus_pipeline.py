@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentionkit.llm import exact_dedup, line_crf, mixing, near_duplicates, sentencepiece_codec
+from retentionkit.llm.columns import unused_name
 from retentionkit.llm.queries import PIECE_MODEL, documents, tokenizer_path
 from retentionkit.sources.store import TableStore
 
@@ -18,8 +19,9 @@ from retentionkit.sources.store import TableStore
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose lines the classifier, trained on all labels, finds good enough."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = line_crf.classify_documents(docs, labels)
-    return scored.filter(F.col("quality_score") >= line_crf.GOOD_SCORE).select(*docs.columns)
+    score = unused_name(docs, "quality_score")
+    scored = line_crf.classify_documents(docs, labels, score_column=score)
+    return scored.filter(F.col(score) >= line_crf.GOOD_SCORE).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
