@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retentionkit.sources.records import csv_records
+
 # Column order of each raw feed, as exported.
 FEED_COLUMNS: dict[str, tuple[str, ...]] = {
     "users_raw": ("user_id", "signup_date", "country", "age", "gender", "plan_type",
@@ -85,28 +87,29 @@ def read_feeds_parquet(spark: SparkSession, folder: str) -> RawFeeds:
     return RawFeeds.from_tables({f: read_feed_parquet(spark, folder, f) for f in FEED_COLUMNS})
 
 
+#: How feeds are written as CSV; every column is read as text, so nothing can fail to parse.
+CSV_OPTIONS = {"header": "true", "inferSchema": "false", "multiLine": "true", "quote": '"', "escape": '"',
+               "encoding": "UTF-8", "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A headed CSV feed as its fixed all-text schema, columns matched by header name.
 
-    Without schema inference every CSV column is text, so nothing can fail to parse and
-    no row is rejected. Quoted fields may hold commas, doubled quotes and line breaks;
-    an empty field, quoted or not, lands as NULL, and a column missing from the file
-    lands as NULL throughout.
+    No row is rejected. Quoted fields may hold commas, doubled quotes and line breaks; large
+    files are still read by many tasks (see ``csv_records``). An empty field, quoted or not,
+    lands as NULL, and a column missing from the file lands as NULL throughout. All files of
+    ``path`` have the same header.
     """
-    df = (spark.read
-          .option("header", True)
-          .option("inferSchema", False)
-          .option("multiLine", True)
-          .option("quote", '"')
-          .option("escape", '"')
-          .option("encoding", "UTF-8")
-          .option("mode", "PERMISSIVE")
-          .option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False)
-          .csv(path))
-    present = set(df.columns)
-    return df.select(*[
-        (F.nullif(F.col(c), F.lit("")) if c in present else F.lit(None).cast("string")).alias(c)
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    if not header:
+        return spark.createDataFrame([], feed_schema(feed))
+    names = [f"`{name.replace('`', '``')}` string" for name in header]
+    parsed = csv_records(spark, path).select(
+        F.from_csv("record", ", ".join(names), CSV_OPTIONS | {"header": "false"}).alias("row"))
+    present = set(header)
+    return parsed.select(*[
+        (F.nullif(F.col("row").getField(c), F.lit("")) if c in present else F.lit(None).cast("string")).alias(c)
         for c in FEED_COLUMNS[feed]])
 
 
