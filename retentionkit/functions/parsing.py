@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from retentionkit.functions.rules import FALSE_SPELLINGS, TRUE_SPELLINGS
 
 # ISO local date, optionally followed by T or a space and a time of day.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -69,6 +69,7 @@ def segment_users(features: DataFrame, store: TableStore, segments: int = 5, see
     if len(few) < segments:
         centres = [r["centre"] for r in sorted(few, key=lambda r: r[1])]
     else:
+        # Numbers follow the users that end up in a segment, not those its centre was taken from.
         vectors = points.withColumn("point", array_to_vector(F.array(*point)))
         for attempt in range(ATTEMPTS):
             model = KMeans(k=segments, featuresCol="point", weightCol="users", maxIter=300, tol=1e-6,
@@ -76,8 +77,11 @@ def segment_users(features: DataFrame, store: TableStore, segments: int = 5, see
             centres = _settled(points, point, model.clusterCenters(), segments)
             if centres:
                 break
-        else:
-            raise RuntimeError(f"no stable division into {segments} segments found")
+        centres = centres or model.clusterCenters()
+        level = F.sum(F.col(SEGMENT_FEATURES[0]) * F.col("users")) / F.sum("users")
+        order = points.groupBy(_nearest(point, centres).alias("centre")).agg(level.alias("level")).orderBy(
+            "level", "centre").collect()
+        centres = [centres[r["centre"]] for r in order]
     labelled = store.write(features.select("user_id", "churned", _nearest(point, centres).alias("segment")),
                            "analytics", "user_segments")
     store.write(labelled.groupBy("segment").agg(F.count(F.lit(1)).alias("users"), F.avg("churned").alias("churn_rate")),

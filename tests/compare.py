@@ -14,8 +14,8 @@ from retentionkit.sources.feeds import FEED_COLUMNS
 
 
 #: Tables without a statement of their own; those that read them take what Spark wrote.
-WRITTEN = ("stg_users", "fact_subscriptions_clean", "user_events_agg", "user_subscription_agg",
-           "user_survey_agg", "user_experiment_agg")
+WRITTEN = ("stg_users", "stg_events", "stg_subscriptions", "stg_experiment_assignments", "fact_subscriptions_clean",
+           "user_events_agg", "user_subscription_agg", "user_survey_agg", "user_experiment_agg")
 
 
 def duckdb_over(folder: str, spark=None) -> duckdb.DuckDBPyConnection:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retentionkit.functions.stats import normal_two_sided_p, erfc
 from retentionkit.operators import insights, quality, rollups
-from retentionkit.operators.staging import stg_users
+from retentionkit.operators.staging import stg_events, stg_experiment_assignments, stg_subscriptions, stg_users
 from retentionkit.plans import landing
 from retentionkit.session import run_folder
 from retentionkit.sources.feeds import FEED_COLUMNS
@@ -25,8 +25,77 @@ def rows_of(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
+def raw_feed(spark, feed, rows):
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in FEED_COLUMNS[feed]))
+
+
 def raw_users(spark, rows):
-    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in FEED_COLUMNS["users_raw"]))
+    return raw_feed(spark, "users_raw", rows)
+
+
+@pytest.fixture
+def known(spark):
+    return spark.createDataFrame([("u1",), ("u2",)], "user_id string")
+
+
+def test_staged_events(spark, known):
+    raw = raw_feed(spark, "events_raw", [
+        ("e1", "u1", "2024-01-02T03:04:05", " appOpen ", "s1", "Windows Phone", "Web"),
+        ("e1", "u1", "2024-01-02T03:04:05", " appOpen ", "s1", "Windows Phone", "Web"),
+        ("e2", "U1", "2024-01-02 00:00:00", "login", " ", "smart_tv", "linux"),
+        ("e3", None, "2024-01-02\n", None, None, None, None),
+        ("e4", "u2", "1704153600", "Cancel", "s2", " iOS", "PlayStation"),
+        ("e5", "u2", "2024/01/02 10:00", "view_pay", "", "ANDROID", ""),
+        ("e6", "u2", "2024-02-30T00:00:00", "start_trial", "s", "web", "ios")])
+    at, day = dt.datetime(2024, 1, 2, 3, 4, 5), D(2024, 1, 2)
+    first = ("e1", "u1", at, day, "app_open", "s1", "other", "web", True)
+    staged = stg_events(raw, known)
+    assert staged.columns == ["event_id", "user_id", "event_timestamp", "event_date", "event_type", "session_id",
+                              "device_type", "platform", "is_known_user"]
+    assert rows_of(staged) == [
+        first, first, ("e2", "U1", dt.datetime(2024, 1, 2), day, None, None, None, None, False),
+        ("e3", None, None, None, None, None, None, None, False),
+        ("e4", "u2", None, None, "cancel", "s2", "ios", "other", True),
+        ("e5", "u2", None, None, "view_paywall", None, "android", None, True),
+        ("e6", "u2", None, None, "start_trial", "s", "web", "ios", True)]
+
+
+def test_staged_subscriptions(spark, known):
+    raw = raw_feed(spark, "subscriptions_raw", [
+        ("s1", "u1", "2024-1-1", "2024-01-31", " Monthly", "9.99", "True"),
+        ("s2", "u1", "2024-01-01", "2024-12-31", "yr", "50.4", "0"),
+        ("s3", "u2", "2024-03-01", "2024-02-01", "weekly", "$9.99", "yes"),
+        ("s4", "gone", "soon", "ongoing", None, "-5.0", "F"), ("s5", None, None, "2024-01-01", "", "9999.99", None)])
+    staged = stg_subscriptions(raw, known)
+    got = {r["subscription_id"]: r for r in staged.collect()}
+    assert [(r["start_date"], r["end_date"], r["duration_days"]) for _, r in sorted(got.items())] == [
+        (D(2024, 1, 1), D(2024, 1, 31), 30), (D(2024, 1, 1), D(2024, 12, 31), 365), (D(2024, 3, 1), D(2024, 2, 1), -29),
+        (None, None, None), (None, D(2024, 1, 1), None)]
+    assert [r["billing_period"] for _, r in sorted(got.items())] == ["monthly", "annual", None, None, None]
+    assert [r["is_active"] for _, r in sorted(got.items())] == [True, False, None, False, None]
+    assert [r["is_known_user"] for _, r in sorted(got.items())] == [True, True, True, False, False]
+    assert [r["is_duration_valid"] for _, r in sorted(got.items())] == [True, True, False, False, False]
+    assert [r["is_price_valid"] for _, r in sorted(got.items())] == [
+        got[s]["price_usd"] is not None for s in sorted(got)] and got["s3"]["price_usd"] is None
+
+
+ASSIGNED = [("a1", "u1", "Onboarding_V2", "cntrl", "1/5/2024"), ("a1", "u1", "Onboarding_V2", "cntrl", "1/5/2024"),
+            ("a2", "u1", " onboarding_v2 ", "TreatmentT", "2024-02-01"), ("a4", "u2", "x", "control", "3/1/2024"),
+            ("a3", "u2", "x", "holdout", "03/01/2024"), ("a5", "gone", "x", "control", "junk"),
+            ("a6", "gone", "x", "treatment", "1/1/2024")]
+
+
+def test_staged_assignments_and_conflicts(spark, known):
+    raw = raw_feed(spark, "experiment_assignments_raw", ASSIGNED)
+    staged = stg_experiment_assignments(raw, known).select(
+        "exp_assignment_id", "user_id", "experiment_name", "assignment_date", "variant", "is_known_user")
+    assert rows_of(staged) == [
+        ("a2", "u1", "onboarding_v2", D(2024, 2, 1), "treatment", True), ("a3", "u2", "x", D(2024, 3, 1), None, True),
+        ("a5", "gone", "x", None, "control", False)]
+    conflicts = quality.assignment_conflicts(raw, known)
+    assert conflicts.columns == ["user_id", "experiment_name", "assignment_rows", "distinct_variants", "kept_variant",
+                                 "is_known_user"]
+    assert rows_of(conflicts) == [("gone", "x", 2, 2, "control", False), ("u1", "onboarding_v2", 3, 2, "treatment", True)]
 
 
 EVENTS = [  # user_id, known, date, weekday, engagement
