@@ -117,18 +117,29 @@ def _merges(model: Model, ids: dict[str, int]) -> list[tuple[str, str]]:
     return [(a, b) for *_, a, b in sorted(found)]
 
 
+def joins_words(model: Model) -> bool:
+    """Whether a piece or rule may reach across the space between two words."""
+    return bool(model.charsmap) or model.squeeze_spaces or not model.add_prefix or any(
+        MARKER in piece.lstrip(MARKER) for piece, _, kind in model.pieces if kind == NORMAL)
+
+
+def cut_at_spaces(text: bytes) -> list[bytes]:
+    """The text cut before each run of spaces; the first space of a chunk is left out."""
+    if b"  " in text or text[:1] == b" " or text[-1:] == b" ":
+        return [c[1:] for c in re.findall(rb" +[^ ]*", b" " + text)]
+    return text.split(b" ") if text else []
+
+
 class Codec:
     """Encodes and decodes texts; remembers chunks on which SentencePiece disagrees."""
 
-    def __init__(self, data: bytes, remembered_bytes: int = 96 << 20):
+    def __init__(self, data: bytes):
         import sentencepiece
 
         model = parse_model(data)
         self._tokenizer = build_tokenizer(model)
         self._reference = sentencepiece.SentencePieceProcessor(model_proto=data)
-        # Chunks start at a space unless a piece or rule reaches across one.
-        self._whole = bool(model.charsmap) or model.squeeze_spaces or not model.add_prefix or any(
-            MARKER in piece.lstrip(MARKER) for piece, _, kind in model.pieces if kind == NORMAL)
+        self._whole = joins_words(model)
         self._bytes = [bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(MARKER, " ").encode()
                        for p, _, kind in model.pieces]
         self._lone_space = [self._tokenizer.token_to_id(MARKER)]
@@ -139,7 +150,7 @@ class Codec:
         ids = {piece: i for i, (piece, _, _) in enumerate(model.pieces)}
         byte = ids.get(f"<0x{ord(SEPARATOR):02X}>") if model.byte_fallback else None
         self._separator = ids.get(SEPARATOR, byte) if joinable else None
-        self._encoder = ChunkEncoder(self._encode, "<i4", remembered_bytes)
+        self._encoder = ChunkEncoder(self._encode, "<i4")
         self.differing: set[bytes] = set()
 
     def _encode(self, chunks: list[bytes]) -> Iterator[np.ndarray | list[int]]:
@@ -174,14 +185,8 @@ class Codec:
             yield ids
 
     def chunks(self, text: bytes) -> list[bytes]:
-        """The text cut before each run of spaces; the first space of a chunk is left out."""
-        if not text:
-            return []
-        if self._whole:
-            return [text]
-        if b"  " in text or text[:1] == b" " or text[-1:] == b" ":
-            return [c[1:] for c in re.findall(rb" +[^ ]*", b" " + text)]
-        return text.split(b" ")
+        """The parts of a text that are encoded by themselves."""
+        return cut_at_spaces(text) if not self._whole else [text] if text else []
 
     def encode(self, texts: list[list[bytes]]) -> list[np.ndarray]:
         return self._encoder.ids(texts)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentionkit.llm.chunks import ChunkEncoder
-from retentionkit.llm.sentencepiece_codec import BYTE, MARKER, Codec, parse_model
+from retentionkit.llm.sentencepiece_codec import BYTE, MARKER, cut_at_spaces, joins_words, parse_model
 from retentionkit.llm.words import text_slices
 from retentionkit.session import ship_package
 from retentionkit.sources.store import TableStore
@@ -101,10 +101,21 @@ def byte_level_side(definition: str) -> Side:
 @lru_cache(maxsize=1)
 def piece_side(model: bytes) -> Side:
     """A SentencePiece model, which puts a space before a text itself."""
-    codec = Codec(model, REMEMBERED_BYTES)
+    import sentencepiece
+
+    processor, pieces = sentencepiece.SentencePieceProcessor(model_proto=model), parse_model(model)
+    whole = joins_words(pieces)
+    lone_space = [processor.piece_to_id(MARKER)]
+
+    def encode(chunks: list[bytes]) -> Iterator[list[int]]:
+        found = processor.encode([chunk.decode() for chunk in chunks], num_threads=1)
+        return (ids if chunk or whole else lone_space for chunk, ids in zip(chunks, found, strict=True))
+
+    encoder = ChunkEncoder(encode, "<i4", REMEMBERED_BYTES)
     token_bytes = [bytes([int(piece[3:5], 16)]) if kind == BYTE else piece.replace(MARKER, " ").encode()
-                   for piece, _, kind in parse_model(model).pieces]
-    return Side(lambda texts: codec.encode([codec.chunks(text.encode()) for text in texts]), token_bytes)
+                   for piece, _, kind in pieces.pieces]
+    return Side(lambda texts: encoder.ids([[text.encode()] if whole else cut_at_spaces(text.encode())
+                                           for text in texts]), token_bytes)
 
 
 class Codes(NamedTuple):
