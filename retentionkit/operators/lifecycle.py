@@ -101,24 +101,37 @@ def trial_funnel(users: DataFrame, fact_events: DataFrame, fact_subs: DataFrame)
     ).withColumn("conversion_rate", F.col("subscribed") / F.col("users"))
 
 
-def renewal_curve(fact_subs: DataFrame, ref_date: _dt.date = DEFAULT_CONFIG.ref_date) -> DataFrame:
-    """Per billing period: probability of renewal by days since the subscription ended.
+def renewal_waits(fact_subs: DataFrame, ref_date: _dt.date = DEFAULT_CONFIG.ref_date) -> DataFrame:
+    """Ended subscriptions with ``renewed``, ``wait_days`` and ``earlier``.
 
-    A subscription is renewed by its user's next one that starts on its last day or later.
-    Those not renewed by ``ref_date`` count as at risk up to then (the Kaplan-Meier estimate),
-    so recent endings do not pull the curve down.
+    A subscription is renewed by its user's next one that starts on its last day or later. For
+    those not renewed, the wait runs up to ``ref_date``. ``earlier`` counts the user's other
+    subscriptions that started before it.
     """
     valid = valid_subscriptions(fact_subs)
     # At most one entry per day and user; the two ids tell whether a start is another's.
     starts = valid.where(F.col("start_date") <= F.lit(ref_date)).groupBy("user_id", "start_date").agg(
-        F.min("subscription_id").alias("low"), F.max("subscription_id").alias("high")).groupBy("user_id").agg(
-        F.collect_list(F.struct("start_date", "low", "high")).alias("starts"))
+        F.min("subscription_id").alias("low"), F.max("subscription_id").alias("high"),
+        F.count(F.lit(1)).alias("subscriptions")).groupBy("user_id").agg(
+        F.collect_list(F.struct("start_date", "low", "high", "subscriptions")).alias("starts"))
     ended = valid.where(F.col("end_date") <= F.lit(ref_date)).join(starts, "user_id", "left")
     own = F.col("subscription_id")
     later = F.filter("starts", lambda s: (s["start_date"] >= F.col("end_date")) & ((s["low"] != own) | (s["high"] != own)))
     renewed_on = F.array_min(F.transform(later, lambda s: s["start_date"]))
-    waits = ended.select("billing_period", renewed_on.isNotNull().alias("renewed"),
-                         F.datediff(F.coalesce(renewed_on, F.lit(ref_date)), "end_date").alias("wait_days"))
+    before = F.aggregate("starts", F.lit(0).cast("long"), lambda n, s: n + F.when(
+        s["start_date"] < F.col("start_date"), s["subscriptions"]).otherwise(0))
+    return ended.select(*fact_subs.columns, renewed_on.isNotNull().alias("renewed"),
+                        F.datediff(F.coalesce(renewed_on, F.lit(ref_date)), "end_date").alias("wait_days"),
+                        before.alias("earlier"))
+
+
+def renewal_curve(fact_subs: DataFrame, ref_date: _dt.date = DEFAULT_CONFIG.ref_date) -> DataFrame:
+    """Per billing period: probability of renewal by days since the subscription ended.
+
+    Subscriptions not renewed by ``ref_date`` count as at risk up to then (the Kaplan-Meier
+    estimate), so recent endings do not pull the curve down.
+    """
+    waits = renewal_waits(fact_subs, ref_date)
     # From here on there is one row per billing period and number of days.
     days = waits.groupBy("billing_period", "wait_days").agg(
         F.count(F.lit(1)).alias("ended"), F.count_if("renewed").alias("renewed"))

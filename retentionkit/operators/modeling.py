@@ -31,8 +31,6 @@ NUMERIC = (
 FILL_ZERO = ("avg_nps_score", "avg_csat_0_to_10", "days_since_last_event")
 FILL_UNKNOWN = ("country", "plan_type")
 LABEL = "churned"
-#: Most categories that an encoding takes; each becomes a feature of both models.
-MAX_CATEGORIES = 10_000
 
 
 def model_inputs(features: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
@@ -145,18 +143,11 @@ class Encoding:
         out = [f"{c}_{v}" for c, values in self.categories for v in values]
         return out + list(self.numerics)
 
-    def value_columns(self):
-        cols = []
-        for c, values in self.categories:
-            cols += [F.when(F.col(c) == v, 1.0).otherwise(0.0) for v in values]
-        return cols + [F.col(n).cast("double") for n in self.numerics]
 
-
-def fit_encoding(train_inputs: DataFrame, max_categories: int = MAX_CATEGORIES) -> Encoding:
+def fit_encoding(train_inputs: DataFrame) -> Encoding:
     """Distinct categories per column among training users, in code-point order.
 
-    More than ``max_categories`` in all raise an error before they reach the driver: a column
-    then holds free text that needs cleaning or dropping first.
+    Each category is a feature of both models, so the list is as long as their coefficients.
     """
     columns = [c for c in CATEGORICAL if c in train_inputs.columns]
     numerics = tuple(c for c in NUMERIC if c in train_inputs.columns)
@@ -164,16 +155,9 @@ def fit_encoding(train_inputs: DataFrame, max_categories: int = MAX_CATEGORIES)
         return Encoding((), numerics)
     entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
                         for c in columns])
-    seen = train_inputs.select(F.inline(entries)).where(F.col("value").isNotNull()).distinct() \
-        .limit(max_categories + 1).collect()
-    if len(seen) > max_categories:
-        raise ValueError(f"more than {max_categories} categories in {', '.join(columns)}")
-    cats = []
-    for c in columns:
-        values = sorted({r["value"] for r in seen if r["column"] == c},
-                        key=lambda s: s.encode("utf-8"))
-        cats.append((c, tuple(values)))
-    return Encoding(tuple(cats), numerics)
+    seen = train_inputs.select(F.inline(entries)).where(F.col("value").isNotNull()).groupBy("column").agg(F.collect_set("value").alias("values"))
+    values = {r["column"]: tuple(sorted(r["values"], key=lambda s: s.encode("utf-8"))) for r in seen.collect()}
+    return Encoding(tuple((c, values.get(c, ())) for c in columns), numerics)
 
 
 def design_matrix(inputs: DataFrame, enc: Encoding, out: str = "features") -> DataFrame:
@@ -197,9 +181,11 @@ def design_matrix(inputs: DataFrame, enc: Encoding, out: str = "features") -> Da
 
 def encode_features_long(inputs: DataFrame, enc: Encoding) -> DataFrame:
     """The design matrix in long form: one row per user and feature."""
-    entries = F.array(*[F.struct(F.lit(n).alias("feature"), F.lit(i).alias("position"), v.alias("value"))
-                        for i, (n, v) in enumerate(zip(enc.names, enc.value_columns()))])
-    return inputs.select("user_id", F.inline(entries))
+    names = inputs.sparkSession.createDataFrame(list(enumerate(enc.names)), "position int, feature string")
+    values = design_matrix(inputs, enc, "_encoded").select(
+        "user_id", F.posexplode(vector_to_array("_encoded")).alias("position", "value"))
+    # One row per feature of the models.
+    return values.join(F.broadcast(names), "position").select("user_id", "feature", "position", "value")
 
 
 def balanced_weights(train: DataFrame, label: str = LABEL) -> DataFrame:

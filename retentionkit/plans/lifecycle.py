@@ -1,4 +1,4 @@
-"""Jobs on the life of users: cohorts, the trial funnel, renewals, segments and early warning."""
+"""Jobs on the life of users: cohorts, growth, the trial funnel, renewals, segments and early warning."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from retentionkit.config import DEFAULT_CONFIG
-from retentionkit.operators import early_warning, lifecycle, segments, staging, star
+from retentionkit.operators import early_warning, growth, lifecycle, renewal_hazards as hazards, segments, staging, star
 from retentionkit.plans.reports import warehouse_for
 from retentionkit.sources.feeds import read_feeds_parquet
 from retentionkit.sources.store import TableStore
@@ -33,6 +33,19 @@ def renewal_curve(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.renewal_curve(warehouse_for(spark, folder).fact_subscriptions_clean)
 
 
+def monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """New, retained, returned and lapsed users of every month."""
+    return growth.monthly_growth(warehouse_for(spark, folder).fact_events)
+
+
+def renewal_hazards(spark: SparkSession, folder: str) -> DataFrame:
+    """How traits of a subscription and its user speed up or slow down the renewal."""
+    wh = warehouse_for(spark, folder)
+    observed = TableStore.fresh(spark, "renewals").write(
+        hazards.renewal_traits(lifecycle.renewal_waits(wh.fact_subscriptions_clean), wh.dim_users), "analytics", "renewals")
+    return hazards.renewal_hazards(observed)
+
+
 def user_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Five behavioural segments of users; their profile is written beside them."""
     return segments.segment_users(warehouse_for(spark, folder).ftr_churn, TableStore.fresh(spark, "segments"))

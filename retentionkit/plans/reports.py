@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT_CONFIG
-from retentionkit.operators import experiments, insights, quality
+from retentionkit.operators import adjusted_lift, comments, experiments, insights, quality
+from retentionkit.operators.relational import stack_tables, top_rows
 from retentionkit.operators.rollups import valid_subscriptions
 from retentionkit.plans.warehouse import Warehouse
 from retentionkit.sources.feeds import FEED_COLUMNS, read_feeds_parquet
 from retentionkit.sources.store import TableStore
 
+PREVIEW_ROWS = 10
+
 _BUILDS: dict[tuple, tuple[Warehouse, TableStore]] = {}
 _LOCK = threading.Lock()
 
@@ -293,3 +296,21 @@ def experiment_readout(spark: SparkSession, folder: str) -> DataFrame:
         experiments.experiment_balance(features), experiments.experiment_effects(outcomes),
         experiments.experiment_significance(outcomes))
     return TableStore.fresh(spark, "reports").write(readout, "analytics", "experiment_readout")
+
+
+def experiment_adjusted_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Engagement lift of every experiment, corrected for activity before assignment."""
+    wh = warehouse_for(spark, folder)
+    return adjusted_lift.adjusted_lift(wh.stg_experiment_assignments, wh.fact_events)
+
+
+def comment_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Words by how much more detractors use them than promoters."""
+    return comments.comment_terms(warehouse_for(spark, folder).stg_surveys)
+
+
+def raw_previews(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten rows of each raw feed, as they landed."""
+    feeds = read_feeds_parquet(spark, folder).by_name()
+    return stack_tables({name: top_rows(feed, PREVIEW_ROWS).select(F.array(*feed.columns).alias("fields"))
+                         for name, feed in feeds.items()}, "feed")

@@ -124,11 +124,17 @@ def test_vectors_hold_the_long_form_values(predictors):
     assert got == long and len(got) == 32
 
 
-def test_encoding_refuses_free_text(predictors):
-    assert modeling.fit_encoding(predictors, max_categories=4)
-    with pytest.raises(ValueError, match="more than 3 categories"):
-        modeling.fit_encoding(predictors, max_categories=3)
-
+def test_many_categories_encode(spark, predictors):
+    """Each of 50,000 countries is a feature of its own."""
+    first = predictors.limit(1).drop("user_id", "country")
+    many = spark.range(50_000).select(F.format_string("u%05d", "id").alias("user_id"),
+                                      F.format_string("c%05d", "id").alias("country")).join(F.broadcast(first))
+    enc = modeling.fit_encoding(many)
+    assert sum(len(values) for column, values in enc.categories if column == "country") == 50_000
+    one = modeling.encode_features_long(many.where("user_id = 'u41234'"), enc)
+    on = one.where("value = 1 and feature like 'country%'").collect()
+    assert [(r["feature"], r["position"]) for r in on] == [("country_c41234", 41234)]
+    assert one.count() == len(enc.names)
 
 def test_predictors_can_be_left_out(spark):
     columns = {*modeling.CATEGORICAL, *modeling.NUMERIC} - {"age_missing"}
