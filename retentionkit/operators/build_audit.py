@@ -1,0 +1,42 @@
+"""Audit figures that are taken from a table's rows while they are written.
+
+Row counts, date coverage, value ranges and rule violations then need no later scan of the
+fact tables. Each figure is named ``check/item/metric``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: First and last dates, per table: name in the audit and column.
+FIRST_DATES = {"dim_users": ("min_signup", "signup_date"), "fact_events": ("min_event", "event_date"),
+               "fact_subscriptions_clean": ("min_sub_start", "start_date")}
+LAST_DATES = {"dim_users": ("max_signup", "signup_date"), "fact_events": ("max_event", "event_date"),
+              "fact_subscriptions_clean": ("max_sub_end", "end_date")}
+RANGES = {"fact_subscriptions_clean": ("duration_days", "price_usd"), "ftr_churn": ("days_since_last_event",)}
+
+
+def table_measures(table: str) -> dict[str, Column]:
+    """What to measure of ``table`` as it is written."""
+    measures = {f"row_counts/{table}/rows": F.count(F.lit(1))}
+    for reduce, dates in ((F.min, FIRST_DATES), (F.max, LAST_DATES)):
+        if table in dates:
+            name, column = dates[table]
+            measures[f"date_coverage/all/{name}"] = reduce(column)
+    for column in RANGES.get(table, ()):
+        value = F.col(column).cast("double")
+        measures |= {f"numeric_ranges/{column}/min_value": F.min(value), f"numeric_ranges/{column}/max_value": F.max(value)}
+    if table == "fact_subscriptions_clean":
+        broken = F.coalesce(F.col("duration_days") < 0, F.lit(False))
+        measures["rule_violations/all/negative_duration"] = F.count_if(broken)
+    return measures
+
+
+def measured_audit(spark: SparkSession, measured: Mapping[str, Mapping[str, object]]) -> DataFrame:
+    """The figures of all tables as rows of (check, item, metric, value); a few per table."""
+    rows = [(*name.split("/"), None if value is None else str(value))
+            for figures in measured.values() for name, value in figures.items()]
+    return spark.createDataFrame(sorted(rows, key=str), "check string, item string, metric string, value string")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT_CONFIG
-from retentionkit.operators import adjusted_lift, comments, experiments, insights, quality
+from retentionkit.operators import adjusted_lift, build_audit, comments, experiments, insights, quality
 from retentionkit.operators.relational import stack_tables, top_rows
 from retentionkit.operators.rollups import valid_subscriptions
 from retentionkit.plans.warehouse import Warehouse
@@ -213,13 +213,11 @@ def sanity_audit(spark: SparkSession, folder: str) -> DataFrame:
 
     sample = user_activity_sample(spark, folder).agg(F.count(F.lit(1)).alias("rows"))
     parts = [
-        long(row_count_reconciliation(spark, folder), "row_counts", ["table_name", "pair"]),
+        # Taken while the tables were written: row counts, dates, ranges and broken rules.
+        build_audit.measured_audit(spark, warehouse_store(spark, folder).measured),
         long(distinct_users_by_table(spark, folder), "distinct_users", ["table_name"]),
         long(orphan_counts(spark, folder), "orphans", ["table_name"]),
         long(known_flag_violations(spark, folder), "known_flag_violations", []),
-        long(date_coverage(spark, folder), "date_coverage", []),
-        long(rule_violations(spark, folder), "rule_violations", []),
-        long(numeric_ranges(spark, folder), "numeric_ranges", ["metric"]),
         long(value_counts(spark, folder), "value_counts", ["dimension", "value"]),
         long(assignment_counts(spark, folder), "assignment_counts", ["experiment_name", "variant"]),
         long(label_balance(spark, folder), "label_balance", ["churned"]),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT_CONFIG, RetentionConfig
-from retentionkit.operators import features, rollups, staging, star
+from retentionkit.operators import build_audit, features, rollups, staging, star
 from retentionkit.sources.feeds import RawFeeds
 from retentionkit.sources.store import TableStore
 
@@ -178,7 +178,7 @@ class Warehouse:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             for wave in build_waves(_needed(upto)):
                 plans = {n: cls.derive(raw, cfg, done, n) for n in wave}
-                futures = {n: pool.submit(store.write, df, TABLE_LAYERS[n], n)
+                futures = {n: pool.submit(store.write, df, TABLE_LAYERS[n], n, build_audit.table_measures(n))
                            for n, df in plans.items()}
                 for n, fut in futures.items():
                     done[n] = fut.result()

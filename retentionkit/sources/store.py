@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from retentionkit.session import run_folder, write_bytes
 
@@ -21,6 +22,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: set[str] = set()
+        #: Per table: what ``write`` was asked to measure.
+        self.measured: dict[str, dict[str, object]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "warehouse") -> "TableStore":
@@ -52,10 +55,20 @@ class TableStore:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Replace table ``layer.name`` with ``df`` and return a scan of it."""
+    def write(self, df: DataFrame, layer: str, name: str,
+              measures: Mapping[str, Column] | None = None) -> DataFrame:
+        """Replace table ``layer.name`` with ``df`` and return a scan of it.
+
+        ``measures`` are aggregates taken from the rows as they are written.
+        """
         path = self.path(layer, name)
-        df.write.mode("overwrite").parquet(path)
+        if measures:
+            seen = Observation()
+            df.observe(seen, *(column.alias(key) for key, column in measures.items())).write.mode(
+                "overwrite").parquet(path)
+            self.measured[name] = seen.get
+        else:
+            df.write.mode("overwrite").parquet(path)
         self._written.add(f"{layer}.{name}")
         # The schema is known, so the scan need not read it back from the file footers.
         return self.spark.read.schema(df.schema).parquet(path)
