@@ -27,6 +27,35 @@ def flag_known_users(df: DataFrame, users: DataFrame, out: str = "is_known_user"
     return joined.select(*df.columns, F.coalesce(F.col(out), F.lit(False)).alias(out))
 
 
+def busiest_keys(df: DataFrame, share: float = 0.01, key: str = USER_KEY) -> list[str]:
+    """Keys that hold about ``share`` of all rows or more, by a frequency sketch.
+
+    At most ``1 / share`` keys can; the sketch keeps ten times as many, so it misses none of them.
+    """
+    most = int(1 / share)
+    found = df.agg(F.count(key).alias("rows"), F.expr(f"approx_top_k({key}, {most}, {10 * most})").alias("top")).first()
+    return [item["item"] for item in found["top"] or [] if item["item"] is not None
+            and item["count"] >= share * found["rows"]]
+
+
+def flag_known_users_spread(df: DataFrame, users: DataFrame, busiest: Sequence[str], spread_by: str,
+                            parts: int = 32, out: str = "is_known_user", key: str = USER_KEY) -> DataFrame:
+    """``flag_known_users`` where the rows of the ``busiest`` keys are dealt over ``parts`` tasks.
+
+    Joins of streams are not split while they run, so a key with very many rows would keep one
+    task busy. Its rows are dealt by a hash of the column ``spread_by``, and its user is joined
+    to every part.
+    """
+    if not busiest:
+        return flag_known_users(df, users, out, key)
+    busy = F.coalesce(F.col(key).isin(*busiest), F.lit(False))
+    dealt = F.when(busy, F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")).otherwise(0)
+    places = F.when(busy, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    marker = users.select(F.col(key), F.explode(places).alias("_part"), F.lit(True).alias(out))
+    joined = df.withColumn("_part", dealt).join(marker, on=[key, "_part"], how="left")
+    return joined.select(*df.columns, F.coalesce(F.col(out), F.lit(False)).alias(out))
+
+
 def restrict_to_users(df: DataFrame, users: DataFrame, key: str = USER_KEY) -> DataFrame:
     """Rows whose key names a user; takes no column of ``users``."""
     return df.join(users.select(key), on=key, how="left_semi")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retentionkit.operators.relational import busiest_keys
 from retentionkit.operators.staging import stg_users
 from retentionkit.sources.feeds import read_feed_parquet
 from retentionkit.sources.store import TableStore
@@ -31,8 +32,10 @@ def _output(spark: SparkSession, output: str | None, purpose: str) -> S.StreamOu
 
 def fact_stream(spark: SparkSession, folder: str, users: DataFrame,
                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
-    return S.staged_event_stream(S.read_event_stream(spark, folder,
-                                                     max_files_per_trigger=max_files_per_trigger), users)
+    """Arriving events with their known-user flag; users busy so far have their rows spread."""
+    busiest = busiest_keys(S.read_event_stream(spark, folder, arrived=True))
+    arriving = S.read_event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    return S.staged_event_stream(arriving, users, busiest)
 
 
 def typed_stream(spark: SparkSession, folder: str,

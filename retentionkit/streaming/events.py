@@ -18,6 +18,7 @@ Two sink styles keep restarts exact:
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retentionkit.config import DEFAULT_CONFIG, RetentionConfig
-from retentionkit.operators.relational import flag_known_users, latest_per_key, restrict_to_users
+from retentionkit.operators.relational import flag_known_users, flag_known_users_spread, latest_per_key, restrict_to_users
 from retentionkit.operators.staging import clean_events
 from retentionkit.operators.star import fact_events
 from retentionkit.sources.feeds import feed_schema
@@ -40,13 +41,14 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def read_event_stream(spark: SparkSession, folder: str, file_name: str = "events_raw.parquet",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, arrived: bool = False) -> DataFrame:
     """Raw events arriving as Parquet files named ``file_name`` under ``folder``.
 
     When ``<folder>/<file_name>`` is itself a directory (a Parquet dataset of part
-    files), every file that arrives in it is an arriving batch.
+    files), every file that arrives in it is an arriving batch. With ``arrived``, the files
+    that are there already as a table.
     """
-    reader = spark.readStream.schema(feed_schema("events_raw"))
+    reader = (spark.read if arrived else spark.readStream).schema(feed_schema("events_raw"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     dataset = f"{folder.rstrip('/')}/{file_name}"
@@ -55,9 +57,12 @@ def read_event_stream(spark: SparkSession, folder: str, file_name: str = "events
     return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
-def staged_event_stream(raw_events: DataFrame, users: DataFrame) -> DataFrame:
-    """The event fact rows of arriving events, re-deliveries kept."""
-    return fact_events(flag_known_users(clean_events(raw_events), users))
+def staged_event_stream(raw_events: DataFrame, users: DataFrame, busiest: Sequence[str] = ()) -> DataFrame:
+    """The event fact rows of arriving events, re-deliveries kept.
+
+    The rows of the ``busiest`` users are spread over many tasks.
+    """
+    return fact_events(flag_known_users_spread(clean_events(raw_events), users, busiest, "event_id"))
 
 
 def typed_event_stream(raw_events: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ The events and users are made up for the test.
 import pytest
 from pyspark.sql import functions as F
 
-from retentionkit.operators import rollups, star
+from retentionkit.operators import relational, rollups, star
 from retentionkit.operators.staging import stg_events, stg_users
+from retentionkit.session import session_settings
 from retentionkit.sources.feeds import FEED_COLUMNS
 from retentionkit.sources.store import TableStore
 
@@ -62,3 +63,20 @@ def test_hot_user_join_is_split_and_exact(spark, skew_conf):
     assert sum(v[0] for v in got.values()) == 6000
     hot_days = events.where(F.col("user_id") == "u0").select(F.substring("event_time", 1, 10)).distinct().count()
     assert got["u0"][1] == hot_days
+
+
+def test_busiest_users_are_found_and_their_join_is_spread(spark):
+    """One user with half of all events, one with a fiftieth, and many with a few."""
+    events = spark.range(20_000).select(
+        F.col("id").cast("string").alias("event_id"),
+        F.when(F.col("id") % 2 == 0, "hot").when(F.col("id") % 50 == 1, "warm").when(F.col("id") % 97 != 3, F.concat(
+            F.lit("u"), (F.col("id") % 5000).cast("string"))).alias("user_id"))
+    busiest = relational.busiest_keys(events)
+    assert sorted(busiest) == ["hot", "warm"]
+    users = events.where("user_id <> 'warm' and user_id not like '%7'").select("user_id").distinct()
+    plain = relational.flag_known_users(events, users)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        spread = relational.flag_known_users_spread(events, users, busiest, "event_id")
+        tasks = spread.withColumn("task", F.spark_partition_id()).where("user_id = 'hot'").select("task").distinct()
+        assert tasks.count() > 4
+        assert spread.exceptAll(plain).isEmpty() and plain.exceptAll(spread).isEmpty()
