@@ -1,14 +1,12 @@
-"""Audit figures that are taken from a table's rows while they are written.
+"""Audit figures of the built tables: row counts, date coverage, value ranges, broken rules.
 
-Row counts, date coverage, value ranges and rule violations then need no later scan of the
-fact tables. Each figure is named ``check/item/metric``.
+All figures of a table come from one aggregate, so each table is read once for them. Each
+figure is named ``check/item/metric``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: First and last dates, per table: name in the audit and column.
@@ -20,7 +18,7 @@ RANGES = {"fact_subscriptions_clean": ("duration_days", "price_usd"), "ftr_churn
 
 
 def table_measures(table: str) -> dict[str, Column]:
-    """What to measure of ``table`` as it is written."""
+    """What to measure of ``table``, by name."""
     measures = {f"row_counts/{table}/rows": F.count(F.lit(1))}
     for reduce, dates in ((F.min, FIRST_DATES), (F.max, LAST_DATES)):
         if table in dates:
@@ -35,8 +33,12 @@ def table_measures(table: str) -> dict[str, Column]:
     return measures
 
 
-def measured_audit(spark: SparkSession, measured: Mapping[str, Mapping[str, object]]) -> DataFrame:
-    """The figures of all tables as rows of (check, item, metric, value); a few per table."""
-    rows = [(*name.split("/"), None if value is None else str(value))
-            for figures in measured.values() for name, value in figures.items()]
-    return spark.createDataFrame(sorted(rows, key=str), "check string, item string, metric string, value string")
+def table_figures(name: str, table: DataFrame) -> DataFrame:
+    """All figures of ``table`` as rows of (check, item, metric, value)."""
+    measures = table_measures(name)
+    figures = []
+    for key in measures:
+        check, item, metric = key.split("/")
+        figures.append(F.struct(F.lit(check).alias("check"), F.lit(item).alias("item"), F.lit(metric).alias("metric"),
+                                F.col(f"`{key}`").cast("string").alias("value")))
+    return table.agg(*(column.alias(key) for key, column in measures.items())).select(F.inline(F.array(*figures)))

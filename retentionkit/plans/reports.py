@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT_CONFIG
-from retentionkit.operators import adjusted_lift, build_audit, comments, experiments, insights, quality
+from retentionkit.operators import adjusted_lift, comments, experiments, insights, quality, table_audit
 from retentionkit.operators.relational import stack_tables, top_rows
 from retentionkit.operators.rollups import valid_subscriptions
 from retentionkit.plans.warehouse import Warehouse
@@ -211,10 +211,12 @@ def sanity_audit(spark: SparkSession, folder: str) -> DataFrame:
                             for m in metrics])
         return df.select(F.lit(check).alias("check"), item.alias("item"), F.inline(entries))
 
+    wh = warehouse_for(spark, folder)
+    audited = [*(name for pair in PAIR_NAMES.values() for name in pair), "ftr_churn"]
     sample = user_activity_sample(spark, folder).agg(F.count(F.lit(1)).alias("rows"))
     parts = [
-        # Taken while the tables were written: row counts, dates, ranges and broken rules.
-        build_audit.measured_audit(spark, warehouse_store(spark, folder).measured),
+        # Row counts, dates, ranges and broken rules, with one scan of each table.
+        *(table_audit.table_figures(name, wh.table(name)) for name in audited),
         long(distinct_users_by_table(spark, folder), "distinct_users", ["table_name"]),
         long(orphan_counts(spark, folder), "orphans", ["table_name"]),
         long(known_flag_violations(spark, folder), "known_flag_violations", []),

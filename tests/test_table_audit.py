@@ -1,10 +1,10 @@
-"""Figures taken while tables are written equal those of the reports that scan them."""
+"""The figures of one scan per table equal those of the single reports."""
 
 from retentionkit.plans import reports
 from tests.conftest import data_folder
 
 
-def test_measured_figures_equal_the_reports(spark):
+def test_figures_equal_the_single_reports(spark):
     for size in ("sf0.01", "odd"):
         folder = data_folder(size)
         audit = {(r["check"], r["item"], r["metric"]): r["value"] for r in reports.sanity_audit(spark, folder).collect()}
