@@ -23,22 +23,18 @@ def _date(d: _dt.date):
     return F.lit(d)
 
 
-def user_events_agg(fact_events: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG,
-                    point_in_time: bool = False) -> DataFrame:
-    """Per user: volume, active days, engagement, first and last date, recent counts.
+def active_months(fact_events: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Known users' events per user and month, with the month's active days as bits.
 
-    Undated events count in ``total_events`` only. The trailing windows include their
-    first day and have no upper bound. With ``point_in_time`` events dated after the
-    reference date are removed first, so the rollup never sees the future.
+    Rows of two sets of events combine with ``merge_active_months``, so new events never need
+    a second look at earlier ones. Undated events have a NULL month and no days.
     """
-    known = fact_events.where(F.col("is_known_user"))
-    if point_in_time:
-        known = known.where(F.col("event_date").isNull() | (F.col("event_date") <= _date(cfg.ref_date)))
     long_start = _date(cfg.ref_date - _dt.timedelta(days=cfg.recent_days_long))
     short_start = _date(cfg.ref_date - _dt.timedelta(days=cfg.recent_days_short))
-    return known.groupBy("user_id").agg(
+    return fact_events.where(F.col("is_known_user")).groupBy(
+        "user_id", F.trunc("event_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct("event_date").alias("active_days"),
+        F.bit_or(F.expr("shiftleft(1, day(event_date) - 1)")).alias("days"),
         F.count_if(F.col("is_engagement_event") == 1).alias("engagement_events"),
         F.min("event_date").alias("first_event_date"),
         F.max("event_date").alias("last_event_date"),
@@ -47,6 +43,38 @@ def user_events_agg(fact_events: DataFrame, cfg: RetentionConfig = DEFAULT_CONFI
     )
 
 
+def merge_active_months(months: DataFrame) -> DataFrame:
+    """One row per user and month from any number of them."""
+    return months.groupBy("user_id", "month").agg(
+        F.sum("total_events").alias("total_events"), F.bit_or("days").alias("days"),
+        F.sum("engagement_events").alias("engagement_events"),
+        F.min("first_event_date").alias("first_event_date"), F.max("last_event_date").alias("last_event_date"),
+        F.sum("events_last_30d").alias("events_last_30d"), F.sum("events_last_7d").alias("events_last_7d"))
+
+
+def events_agg_from_months(months: DataFrame) -> DataFrame:
+    """The event rollup per user from one row per user and month."""
+    return months.groupBy("user_id").agg(
+        F.sum("total_events").alias("total_events"),
+        F.coalesce(F.sum(F.bit_count("days")), F.lit(0)).alias("active_days"),
+        F.sum("engagement_events").alias("engagement_events"),
+        F.min("first_event_date").alias("first_event_date"), F.max("last_event_date").alias("last_event_date"),
+        F.sum("events_last_30d").alias("events_last_30d"), F.sum("events_last_7d").alias("events_last_7d"))
+
+
+def user_events_agg(fact_events: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG,
+                    point_in_time: bool = False) -> DataFrame:
+    """Per user: volume, active days, engagement, first and last date, recent counts.
+
+    Undated events count in ``total_events`` only. The trailing windows include their
+    first day and have no upper bound. With ``point_in_time`` events dated after the
+    reference date are removed first, so the rollup never sees the future.
+    """
+    if point_in_time:
+        fact_events = fact_events.where(F.col("event_date").isNull() | (F.col("event_date") <= _date(cfg.ref_date)))
+    return events_agg_from_months(active_months(fact_events, cfg))
+
+
 def valid_subscriptions(fact_subs: DataFrame) -> DataFrame:
     """Subscriptions of known users with a valid price and a credible duration."""
     return fact_subs.where(F.col("is_known_user") & F.col("is_price_valid")

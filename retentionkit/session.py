@@ -102,6 +102,13 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under a folder of a shared store."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(target))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
