@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -87,6 +88,8 @@ def byte_level_side(definition: str) -> Side:
     """A byte-level tokenizer for texts with a space before them; special tokens are plain text."""
     from tokenizers import Tokenizer
 
+    # Spark's tasks keep all cores busy already; threads of the tokenizer's own only cost time.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     characters = _byte_characters()
