@@ -10,6 +10,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from retentionkit.operators import explain
 from retentionkit.operators.explain import (forest_paths, forest_predict, forest_shap,
                                             read_forest_nodes, shap_values)
 
@@ -100,6 +101,29 @@ def test_distributed_values_match_local(spark, small_forest):
             assert abs(got[(str(i), n)] - phi[i, j]) < 1e-12
 
 
+def test_many_rows_are_looked_up_and_equal_each_row_alone(small_forest, monkeypatch):
+    _, nodes, X, _, _ = small_forest
+    paths = forest_paths(nodes)
+    alone = np.vstack([forest_shap(paths, row[None, :])[0] for row in X])
+    evaluated = []
+    direct = explain._row_shap
+    monkeypatch.setattr(explain, "_row_shap", lambda p, x: evaluated.append(len(x)) or direct(p, x))
+    monkeypatch.setattr(explain, "TABLE_ROWS", 70)
+    for splits in (0, 4, 11, 15):
+        monkeypatch.setattr(explain, "TABLE_SPLITS", splits)
+        phi, _ = forest_shap(paths, X)
+        np.testing.assert_allclose(phi, alone, atol=1e-12)
+    assert not evaluated  # the cost of a row no longer includes every leaf's integral
+
+
+def test_trees_too_deep_for_tables_give_the_same_values(small_forest, monkeypatch):
+    _, nodes, X, _, _ = small_forest
+    paths = forest_paths(nodes)
+    looked_up, _ = forest_shap(paths, X)
+    monkeypatch.setattr(explain, "TABLE_DEPTH", 1)
+    np.testing.assert_allclose(forest_shap(paths, X)[0], looked_up, atol=1e-12)
+
+
 def test_node_table_above_its_bound_is_refused(spark, small_forest):
     *_, path = small_forest
     with pytest.raises(ValueError):
