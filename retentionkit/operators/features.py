@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT_CONFIG, RetentionConfig
-from retentionkit.operators.relational import fill_defaults
+from retentionkit.operators.relational import fill_defaults, merged_by_user
 
 FTR_CHURN_COLUMNS = (
     "user_id", "signup_date", "signup_month", "country", "age", "age_bucket", "gender",
@@ -44,6 +44,8 @@ def ftr_churn(dim_users: DataFrame, events_agg: DataFrame, subs_agg: DataFrame,
                        F.col("last_sub_end").alias("label_last_sub_end"),
                        "days_since_last_event",
                        F.col("churned_as_of_ref_date").alias("churned"))
+    events_agg, subs_agg, survey_agg, arm, lab = map(
+        merged_by_user, (events_agg, subs_agg, survey_agg, arm, lab))
     joined = (dim_users.select("user_id", "signup_date", "signup_month", "country", "age",
                                "age_bucket", "gender", "plan_type")
               .join(events_agg, "user_id", "left")

@@ -3,7 +3,8 @@
 All joins are equi-joins on ``user_id``; a NULL key never matches. No join is forced to
 broadcast: user tables grow with the data, so adaptive execution picks broadcast only
 when the runtime size of a side is under Spark's threshold, and splits skewed partitions
-of a busy user otherwise.
+of a busy user otherwise. Where both sides have about a row per user, ``merged_by_user``
+keeps them on the executors at any size.
 """
 
 from __future__ import annotations
@@ -16,6 +17,16 @@ from pyspark.sql import functions as F
 USER_KEY = "user_id"
 
 
+def merged_by_user(df: DataFrame) -> DataFrame:
+    """``df``, to be joined without passing through the driver.
+
+    Spark's threshold is for compressed files, from which a table of users becomes many times
+    as large in memory. Shuffling it costs little beside another table of about its size; only
+    a much larger one, such as the events, is worth sparing the shuffle.
+    """
+    return df.hint("merge")
+
+
 def flag_known_users(df: DataFrame, users: DataFrame, out: str = "is_known_user",
                      key: str = USER_KEY) -> DataFrame:
     """Keep every row and add ``out``: whether its key names a row of ``users``.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT_CONFIG, RetentionConfig
+from retentionkit.operators.relational import merged_by_user
 
 EVENT_ROLLUP_COLUMNS = ("user_id", "total_events", "active_days", "engagement_events",
                         "first_event_date", "last_event_date", "events_last_30d",
@@ -140,8 +141,8 @@ def churn_label_from_rollups(users: DataFrame, last_events: DataFrame, last_subs
     ref = _date(cfg.ref_date)
     cutoff = _date(cfg.cutoff_date)
     joined = (users.select("user_id")
-              .join(last_events.select("user_id", "last_event_date"), "user_id", "left")
-              .join(last_subs.select("user_id", "last_sub_end"), "user_id", "left"))
+              .join(merged_by_user(last_events.select("user_id", "last_event_date")), "user_id", "left")
+              .join(merged_by_user(last_subs.select("user_id", "last_sub_end")), "user_id", "left"))
     days = F.datediff(ref, F.col("last_event_date"))
     churned = F.when((F.col("last_sub_end") < cutoff) | (F.col("last_event_date") < cutoff), 1) \
         .otherwise(0)

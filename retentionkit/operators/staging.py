@@ -16,7 +16,7 @@ from retentionkit.functions.bands import csat_category, nps_category
 from retentionkit.functions.parsing import (blank_to_null, parse_boolean, parse_date, parse_decimal,
                                             parse_iso_timestamp, parse_whole_number)
 from retentionkit.functions.text import canonicalize, has_html, has_url, normalized, strip_markup
-from retentionkit.operators.relational import flag_known_users, latest_per_key
+from retentionkit.operators.relational import flag_known_users, latest_per_key, merged_by_user
 
 STG_USERS_COLUMNS = ("user_id", "signup_date", "country", "age", "gender", "plan_type",
                      "acquisition_channel", "primary_device")
@@ -69,7 +69,7 @@ def clean_subscriptions(raw: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -
 def stg_subscriptions(raw: DataFrame, users: DataFrame,
                       cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Typed subscriptions with validity flags and whether the owner is a known user."""
-    return flag_known_users(clean_subscriptions(raw, cfg), users)
+    return flag_known_users(clean_subscriptions(raw, cfg), merged_by_user(users))
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def clean_surveys(raw: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG) -> Data
 def stg_surveys(raw: DataFrame, users: DataFrame,
                 cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Typed survey responses with score bands, cleaned comments and text flags."""
-    return flag_known_users(clean_surveys(raw, cfg), users)
+    return flag_known_users(clean_surveys(raw, cfg), merged_by_user(users))
 
 
 def clean_assignments(raw: DataFrame) -> DataFrame:
@@ -129,4 +129,4 @@ def stg_experiment_assignments(raw: DataFrame, users: DataFrame) -> DataFrame:
     """
     latest = latest_per_key(clean_assignments(raw), ["user_id", "experiment_name"],
                             "assignment_date", ["exp_assignment_id"])
-    return flag_known_users(latest, users)
+    return flag_known_users(latest, merged_by_user(users))

@@ -6,6 +6,9 @@ import pytest
 
 from retentionkit.operators import rollups
 from retentionkit.plans import reports, tables
+from retentionkit.plans.warehouse import TABLE_LAYERS, Warehouse
+from retentionkit.sources.feeds import FEED_COLUMNS, RawFeeds
+from retentionkit.sources.store import TableStore
 from tests.conftest import data_folder
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow",
@@ -35,3 +38,18 @@ def test_ftr_churn_scans_prune_columns(spark):
     scan = [l for l in plan.splitlines() if "FileScan parquet" in l][0]
     assert "ReadSchema: struct<user_id:string,event_date:date,is_known_user:boolean,is_engagement_event:int>" in scan
     assert "PushedFilters: [IsNotNull(is_known_user), EqualTo(is_known_user,true)]" in scan
+
+
+@pytest.mark.parametrize("name", ["stg_subscriptions", "stg_surveys", "stg_experiment_assignments",
+                                  "user_churn_label", "ftr_churn"])
+def test_tables_of_users_are_joined_without_passing_through_the_driver(spark, name):
+    # One made-up user with an otherwise empty row in every feed.
+    raw = RawFeeds.from_tables({
+        feed: spark.createDataFrame([tuple("u1" if c == columns[0] or c == "user_id" else None for c in columns)],
+                                    ", ".join(f"{c} string" for c in columns))
+        for feed, columns in FEED_COLUMNS.items()})
+    wh = Warehouse.materialize(raw, TableStore.fresh(spark, "plans"))
+    plan = Warehouse.derive(raw, wh.cfg, {table: wh.table(table) for table in TABLE_LAYERS}, name)
+    assert "SortMergeJoin" in _plan(plan)
+    assert "BroadcastHashJoin" not in _plan(plan)
+    assert plan.count() == 1
