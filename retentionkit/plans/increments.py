@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from retentionkit.config import DEFAULT_CONFIG, RetentionConfig
 from retentionkit.operators import rollups, staging
-from retentionkit.operators.relational import flag_known_users, latest_per_key
+from retentionkit.operators.relational import flag_known_users, latest_per_key, merged_by_user
 from retentionkit.plans.landing import upsert_users
 from retentionkit.plans.warehouse import TABLE_LAYERS, Warehouse
 from retentionkit.session import folder_names, write_bytes
@@ -141,7 +141,8 @@ def _changes(delivery: str, raw: RawFeeds, before: DataFrame | None, after: Data
     if before is None:
         compared = now.withColumn("was", F.lit(None).cast(now.schema["now"].dataType))
     else:
-        compared = now.join(before.select("user_id", F.struct(*after.columns).alias("was")), "user_id", "left")
+        was = before.select("user_id", F.struct(*after.columns).alias("was"))
+        compared = now.join(merged_by_user(was), "user_id", "left")
     users = compared.agg(
         F.count_if(F.col("was").isNull()).alias("new_users"),
         F.count_if(F.col("was").isNotNull() & ~F.col("was").eqNullSafe(F.col("now"))).alias("changed_users"))
@@ -179,11 +180,13 @@ def apply_delivery(spark: SparkSession, raw: RawFeeds, delivery: str, output: st
     rows = {"stg_subscriptions": staging.clean_subscriptions(raw.subscriptions, cfg),
             "stg_events": staging.clean_events(raw.events),
             "stg_surveys": staging.clean_surveys(raw.surveys, cfg)}
-    rows = {name: flag_known_users(step.earlier(name, ["waiting"], new), done["stg_users"])
+    users = merged_by_user(done["stg_users"])
+    rows = {name: flag_known_users(step.earlier(name, ["waiting"], new),
+                                   done["stg_users"] if name == "stg_events" else users)
             for name, new in rows.items()}
     assigned = step.earlier("stg_experiment_assignments", step.touched, staging.clean_assignments(raw.assignments))
     latest = latest_per_key(assigned, ["user_id", "experiment_name"], "assignment_date", ["exp_assignment_id"])
-    rows["stg_experiment_assignments"] = flag_known_users(latest, done["stg_users"])
+    rows["stg_experiment_assignments"] = flag_known_users(latest, users)
     done |= step.write_all(rows | derived("dim_users"))
     done |= step.write_all(derived("fact_subscriptions_clean", "fact_events", "fact_survey_responses",
                                    "fact_experiment_assignments"))
